@@ -56,23 +56,23 @@ class Forecast:
     def labels(self) -> RegionLabels:
         return RegionLabels(self.tiles)
 
-    @cached_property
+    @property
     def zone_vertices(self) -> DataFrame:
         """Vertices of zones with valid Polygon/MultiPolygon geometry, keyed by zone_id."""
-        z = read_table(self.spark, self.root, "zone_shapes").select(
-            F.col("ZCTA5CE20").alias("zone_id"), "geometry")
-        return vertices(z, ["zone_id"]).persist()
+        return _zones(self.spark, self.root).vertices
 
-    @cached_property
+    @property
     def zone_areas(self) -> DataFrame:
-        return ring_areas(self.zone_vertices, "zone_id").persist()
+        return _zones(self.spark, self.root).areas
 
-    @cached_property
+    @property
     def coverage(self) -> DataFrame:
         """zone_id, row, col, fraction, area: the grid's coverage by every zone."""
-        cov = zone_cell_coverage(self.zone_vertices, self.transform).persist()
-        self.coverage_rows = cov.count()
-        return cov
+        return _zones(self.spark, self.root).coverage(self.transform)
+
+    @property
+    def coverage_rows(self) -> int:
+        return _zones(self.spark, self.root).coverage_rows[self.transform]
 
     def with_coverage(self, cells: DataFrame) -> DataFrame:
         """Cells joined to the zones covering them (one row per cell and zone)."""
@@ -117,6 +117,34 @@ class Forecast:
         return ov.persist()
 
 
+class _Zones:
+    """Zone boundaries and their grid coverage, which depend on zones and grid only."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        z = read_table(spark, root, "zone_shapes").select(F.col("ZCTA5CE20").alias("zone_id"), "geometry")
+        self.vertices = vertices(z, ["zone_id"]).persist()
+        self.areas = ring_areas(self.vertices, "zone_id").persist()
+        self._coverage: dict[tuple, DataFrame] = {}
+        self.coverage_rows: dict[tuple, int] = {}
+
+    def coverage(self, transform: tuple[float, ...]) -> DataFrame:
+        if transform not in self._coverage:
+            cov = zone_cell_coverage(self.vertices, transform).persist()
+            self.coverage_rows[transform] = cov.count()
+            self._coverage[transform] = cov
+        return self._coverage[transform]
+
+
+_ZONES: dict[tuple, _Zones] = {}
+
+
+def _zones(spark: SparkSession, root: str) -> _Zones:
+    key = (id(spark.sparkContext), root.rstrip("/"))
+    if key not in _ZONES:
+        _ZONES[key] = _Zones(spark, root)
+    return _ZONES[key]
+
+
 _CACHE: dict[tuple, Forecast] = {}
 
 

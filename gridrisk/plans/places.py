@@ -191,3 +191,33 @@ def zone_attribute_join(spark: SparkSession, root: str) -> DataFrame:
     return j.select("zone_id", status.alias("status"),
                     F.coalesce("indicator_rows", F.lit(0)).cast("long").alias("indicator_rows"),
                     F.col("pop_total").cast("long"))
+
+
+def county_zone_overlay(spark: SparkSession, root: str) -> DataFrame:
+    """Area of every county x zone intersection and its share of the zone's area."""
+    from gridrisk.operators.polygon_overlay import intersection_areas
+
+    counties = read_table(spark, root, "county_shapes").withColumn(
+        "_row", F.xxhash64(F.lit("county"), "NAME", "STATE_NAME", F.lit(None).cast("string"), "geometry"))
+    cv = vertices(counties.select("_row", "geometry"), ["_row"])
+    ident = cv.groupBy("_row").agg(F.min("lon").alias("county_min_lon"), F.min("lat").alias("county_min_lat"))
+    ident = ident.join(counties.select("_row", "NAME", "STATE_NAME"), "_row")
+    zv = vertices(read_table(spark, root, "zone_shapes").select(F.col("ZCTA5CE20").alias("zone_id"), "geometry"),
+                  ["zone_id"])
+    areas = intersection_areas(cv, "_row", zv, "zone_id").filter(F.col("area") >= 1.0)
+    zone_area = ring_areas(zv, "zone_id")
+    return areas.join(ident, "_row").join(zone_area, "zone_id").select(
+        "NAME", "STATE_NAME", "county_min_lon", "county_min_lat", "zone_id", "area",
+        (F.col("area") / F.col("area_m2")).alias("zone_share"))
+
+
+def county_population(spark: SparkSession, root: str) -> DataFrame:
+    """Zone populations apportioned to counties by shared area."""
+    pairs = county_zone_overlay(spark, root)
+    ind = read_table(spark, root, "zone_indicators").withColumn("zone_id", zone_key_from_number(F.col("ZCTA")))
+    pop = ind.groupBy("zone_id").agg(F.coalesce(F.sum("POP"), F.lit(0)).alias("zone_pop"))
+    j = pairs.join(pop, "zone_id", "left")
+    key = ["NAME", "STATE_NAME", "county_min_lon", "county_min_lat"]
+    return j.groupBy(*key).agg(
+        F.sum(F.coalesce(F.col("zone_pop"), F.lit(0)) * F.col("zone_share")).alias("population"),
+        F.count_distinct("zone_id").alias("zones"))
