@@ -40,6 +40,11 @@ INDEX_YEARS = (2021, 2022, 2023)
 LOW_EMS_CAP = 10
 
 
+def high_rank_flag(pr: Column) -> Column:
+    """1 when a percent rank reaches the high-rank cut, 0 below it, null when missing."""
+    return F.when(pr.isNotNull(), (pr >= HIGH_RANK_CUT).cast("int"))
+
+
 def row_mean(cols: list[Column]) -> tuple[Column, Column]:
     """Mean of the non-null values among ``cols`` (null if none) and their count."""
     arr = F.array_compact(F.array(*cols))
@@ -139,8 +144,7 @@ def _health_flags(spark: SparkSession, root: str) -> DataFrame:
     vals = release_backfill_frame(read_table(spark, root, "health_prevalence"))
     short = [HEALTH_SHORT[m] for m in HEALTH_MEASURES]
     ranked = percent_rank_columns(vals, ["zcta5"], {f"P_{s}": f"PR_{s}" for s in short})
-    flags = [F.when(F.col(f"PR_{s}").isNotNull(), (F.col(f"PR_{s}") >= HIGH_RANK_CUT).cast("int"))
-             .alias(f"F_{s}") for s in short]
+    flags = [high_rank_flag(F.col(f"PR_{s}")).alias(f"F_{s}") for s in short]
     return ranked.select("zcta5", *[f"PR_{s}" for s in short], *flags)
 
 
