@@ -5,18 +5,24 @@ by every zone depends only on the grid and the zones, not on the forecast,
 so it is computed once as a small table ``(zone_id, row, col, area)`` and
 joined to any number of snapshots on ``(row, col)``.
 
-Coverage uses Green's theorem in pixel space, where cells are unit squares.
-A zone's ring is cut into short sub-segments (straight lines on the
-EPSG:5070 plane, mapped into pixel space), each sub-segment is split at
-cell columns, and the piece in column ``c`` adds, to each cell below it,
-the oriented integral of the clamped height of the edge above the cell's
-floor:
-
-    area(zone n cell) = - sum_pieces (Xb - Xa) * mean(clamp(Y(x) - Y0, 0, 1))
-
-Cells below a ring cancel, so rows are enumerated only from the ring's
-lowest point up to the piece.  Holes subtract by orientation.  The covered
-fraction times the cell's own EPSG:5070 area gives square metres.
+Two ways to build that table:
+
+* ``exact_cell_coverage`` (used by the jobs) clips every candidate cell,
+  taken as the quadrilateral of its four corners on the EPSG:5070 plane,
+  against the zones with the relational polygon overlay.
+* ``zone_cell_coverage`` is a faster approximation by Green's theorem in
+  pixel space, where cells are unit squares: a zone's ring is cut into
+  short sub-segments (straight on EPSG:5070, mapped to pixel space), each
+  is split at cell columns, and the piece in column ``c`` adds, to each
+  cell below it, the oriented integral of the clamped height of the edge
+  above the cell's floor::
+
+      area(zone n cell) = - sum_pieces (Xb - Xa) * mean(clamp(Y(x) - Y0, 0, 1))
+
+  Cells below a ring cancel, so rows are enumerated only from the ring's
+  lowest point up to the piece; holes subtract by orientation.  The
+  covered fraction times the cell's EPSG:5070 area gives square metres,
+  within about 5e-4 relative of the exact area (more on thin slivers).
 """
 
 from __future__ import annotations
@@ -156,6 +162,43 @@ def zone_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...], k
     return cov.withColumn("area", F.col("fraction") * cell_area(F.col("row"), F.col("col"), transform))
 
 
+def _cell_corner(row: Column, col: Column, transform: tuple[float, ...]) -> tuple[Column, Column]:
+    a, b, c, d, e, f = transform
+    x = F.lit(a) * col.cast("double") + F.lit(b) * row.cast("double") + F.lit(c)
+    y = F.lit(d) * col.cast("double") + F.lit(e) * row.cast("double") + F.lit(f)
+    return mercator_to_lonlat(x, y)
+
+
+def exact_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...], key: str = "zone_id") -> DataFrame:
+    """Coverage of grid cells by zones, each cell clipped exactly as a quadrilateral.
+
+    A cell is the polygon through its four corners projected to EPSG:5070
+    (straight edges), as is every zone; their intersection areas come from
+    the relational polygon overlay.  Candidate cells are those inside each
+    zone's pixel-space box plus a one-cell margin.  Returns key, row, col,
+    fraction, area (m2).
+    """
+    from gridrisk.operators.polygon_overlay import intersection_areas
+
+    col, row = _lonlat_to_pixel(F.col("lon"), F.col("lat"), transform)
+    boxes = zone_vertices.select(key, col.alias("c"), row.alias("r")).groupBy(key).agg(
+        (F.floor(F.min("c")) - 1).cast("int").alias("c0"), (F.floor(F.max("c")) + 1).cast("int").alias("c1"),
+        (F.floor(F.min("r")) - 1).cast("int").alias("r0"), (F.floor(F.max("r")) + 1).cast("int").alias("r1"))
+    cells = boxes.select(F.explode(F.sequence("r0", "r1")).alias("row"), "c0", "c1").select(
+        "row", F.explode(F.sequence("c0", "c1")).alias("col")).distinct()
+    cells = cells.withColumn("cell", F.col("row").cast("long") * F.lit(1 << 32) + F.col("col"))
+    corners = []
+    for i, (dr, dc) in enumerate(((1, 0), (1, 1), (0, 1), (0, 0), (1, 0))):
+        lon, lat = _cell_corner(F.col("row") + dr, F.col("col") + dc, transform)
+        corners.append(F.struct(F.lit(i).alias("point"), lon.alias("lon"), lat.alias("lat")))
+    cell_vertices = cells.select("cell", F.lit(0).alias("part"), F.lit(0).alias("ring"),
+                                 F.inline(F.array(*corners)))
+    areas = intersection_areas(cell_vertices, "cell", zone_vertices, key).filter(F.col("area") > 0)
+    out = areas.join(cells, "cell").select(key, "row", "col", "area")
+    return out.withColumn("fraction", F.col("area") / cell_area(F.col("row"), F.col("col"), transform)).select(
+        key, "row", "col", "fraction", "area")
+
+
 def cell_area(row: Column, col: Column, transform: tuple[float, ...]) -> Column:
     """Area (m2) of the cell's four projected corners on the EPSG:5070 plane."""
     a, b, c, d, e, f = transform

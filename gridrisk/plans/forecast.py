@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridrisk.functions.keys import zone_key_from_number
 from gridrisk.functions.projection import mercator_to_lonlat
 from gridrisk.operators.labelling import RegionLabels
-from gridrisk.operators.overlay import ring_areas, zone_cell_coverage
+from gridrisk.operators.overlay import exact_cell_coverage, ring_areas
 from gridrisk.sources.geometry import vertices
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK, grid_transform, latest_tiles, raster_cells_frame, tile_cells
@@ -129,7 +129,7 @@ class _Zones:
 
     def coverage(self, transform: tuple[float, ...]) -> DataFrame:
         if transform not in self._coverage:
-            cov = zone_cell_coverage(self.vertices, transform).persist()
+            cov = exact_cell_coverage(self.vertices, transform).persist()
             self.coverage_rows[transform] = cov.count()
             self._coverage[transform] = cov
         return self._coverage[transform]
