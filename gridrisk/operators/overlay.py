@@ -41,6 +41,9 @@ from gridrisk.functions.projection import (
 DENSIFY_PIXELS = 0.25
 # Covered fractions below this are numerical noise.
 MIN_FRACTION = 1e-12
+# Exact clipping leaves about 1e-7 m2 of rounding on cells that only touch a
+# zone; coverage below this many square metres is treated as touching only.
+MIN_COVER_M2 = 1e-3
 
 
 def _pixel(x: Column, y: Column, transform: tuple[float, ...]) -> tuple[Column, Column]:
@@ -193,7 +196,7 @@ def exact_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...],
         corners.append(F.struct(F.lit(i).alias("point"), lon.alias("lon"), lat.alias("lat")))
     cell_vertices = cells.select("cell", F.lit(0).alias("part"), F.lit(0).alias("ring"),
                                  F.inline(F.array(*corners)))
-    areas = intersection_areas(cell_vertices, "cell", zone_vertices, key).filter(F.col("area") > 0)
+    areas = intersection_areas(cell_vertices, "cell", zone_vertices, key).filter(F.col("area") > MIN_COVER_M2)
     out = areas.join(cells, "cell").select(key, "row", "col", "area")
     return out.withColumn("fraction", F.col("area") / cell_area(F.col("row"), F.col("col"), transform)).select(
         key, "row", "col", "fraction", "area")
