@@ -287,3 +287,14 @@ def forecast_lead_agreement(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("level") == F.col("day_one_level")).alias("agree"),
         F.count_if(F.col("level") > F.col("day_one_level")).alias("higher"),
     ).withColumn("agree_share", F.col("agree") / F.col("cells"))
+
+
+def region_outlines(spark: SparkSession, root: str) -> DataFrame:
+    """Outline polygon (WKB, lon/lat, holes included) of every region of every snapshot."""
+    from gridrisk.operators.outlines import region_outlines as outlines
+
+    fc = forecast(spark, root)
+    shapes = outlines(fc.labels.labelled_cells(), fc.transform)
+    regions = fc.labels.regions()
+    return regions.join(shapes, [*SK, "region_id"]).select(
+        *SK, "region_id", "raster_value", "cell_count", "holes", "geometry")

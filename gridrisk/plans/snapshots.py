@@ -265,3 +265,36 @@ def level_legend(spark: SparkSession, root: str, scheme: str = "default") -> Dat
         F.coalesce("level_name", F.lit("Unknown")).alias("level_name"),
         F.coalesce("colour", F.lit(OTHER_LEVEL_COLOUR)).alias("colour"),
     )
+
+
+def snapshot_features(spark: SparkSession, root: str, issue_date: dt.date | str | None = None,
+                      lead_day: int = 1) -> DataFrame:
+    """One GeoJSON Feature line per region of one snapshot (newest issue date, lead day 1 by default).
+
+    Properties are every snapshot column, nulls written as null; the
+    geometry is the region's outline in lon/lat.
+    """
+    from gridrisk.operators.outlines import region_outlines
+
+    d = issue_date or latest_issue_date(spark, root)
+    if isinstance(d, str):
+        d = dt.date.fromisoformat(d)
+    fc = forecast(spark, root, (d,))
+    snaps = snapshot_rows(fc).filter(F.col("lead_day") == lead_day)
+    cells = fc.labels.labelled_cells().filter(F.col("lead_day") == lead_day)
+    shapes = region_outlines(cells, fc.transform).select(*SK, "region_id", "geojson")
+    props = F.to_json(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]), {"ignoreNullFields": "false"})
+    feature = F.concat(F.lit('{"type": "Feature", "properties": '), props, F.lit(', "geometry": '),
+                       F.col("geojson"), F.lit("}"))
+    return snaps.join(shapes, [*SK, "region_id"]).select(*SK, "region_id", feature.alias("feature"))
+
+
+def export_geojson(features: DataFrame, path: str) -> bool:
+    """Write feature lines as text files at ``path``; an empty export writes nothing.
+
+    Returns whether anything was written.
+    """
+    if features.isEmpty():
+        return False
+    features.select("feature").write.mode("overwrite").text(path)
+    return True
