@@ -10,62 +10,64 @@ at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.session import checkpoint_dir
+from gridrisk.session import materialize
 
 
 def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
+    """Link every larger neighbour of a node to the least node of its neighbourhood."""
     both = e.select(*keys, F.col("a"), F.col("b")).unionByName(
         e.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    mins = both.groupBy(*keys, "a").agg(F.min("b").alias("mb"))
-    out = (
-        both.join(mins, [*keys, "a"])
-        .filter(F.col("b") > F.col("a"))
-        .select(*keys, F.col("b").alias("a"), F.least("a", "mb").alias("b"))
-    )
-    return out.distinct()
+    m = F.least(F.col("a"), F.min("b").over(Window.partitionBy(*keys, "a")))
+    out = both.select(*keys, "a", "b", m.alias("m")).filter(F.col("b") > F.col("a"))
+    return out.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
-    # Edges are oriented a > b; each node links its smaller neighbours and
-    # itself to the least of them.
-    mins = e.groupBy(*keys, "a").agg(F.min("b").alias("m"))
-    joined = e.join(mins, [*keys, "a"])
-    out = joined.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).filter(
-        F.col("a") != F.col("b")).unionByName(
-        mins.select(*keys, "a", F.col("m").alias("b")))
+    """Link every node and its smaller neighbours to the least of them (edges oriented a > b)."""
+    m = F.min("b").over(Window.partitionBy(*keys, "a"))
+    x = e.select(*keys, "a", "b", m.alias("m"))
+    out = x.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).filter(
+        F.col("a") != F.col("b")).unionByName(x.select(*keys, "a", F.col("m").alias("b")))
     return out.distinct()
 
 
+def _violations(e: DataFrame, keys: list[str]) -> int:
+    """Nodes breaking the star shape: leaves with two centres, or centres that are leaves."""
+    roles = e.select(*keys, F.col("a").alias("node"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        e.select(*keys, F.col("b").alias("node"), F.lit(0).alias("leaf"), F.lit(1).alias("centre")))
+    per_node = roles.groupBy(*keys, "node").agg(F.sum("leaf").alias("l"), F.max("centre").alias("c"))
+    return per_node.filter((F.col("l") > 1) | ((F.col("l") > 0) & (F.col("c") > 0))).count()
+
+
 def connected_components(edges: DataFrame, keys: list[str], u: str, v: str,
-                         max_rounds: int = 64) -> DataFrame:
+                         max_rounds: int = 64, checkpoint_every: int = 2) -> DataFrame:
     """Component roots of every node that appears in ``edges``.
 
     ``keys`` partition the graph (nodes of different key values are never
     connected).  Returns ``keys, node, root`` where ``root`` is the least
     node of the node's component; roots map to themselves.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    e = (
+    e = materialize(
         edges.select(*keys, F.greatest(u, v).alias("a"), F.least(u, v).alias("b"))
         .filter(F.col("a") != F.col("b"))
         .distinct()
-        .checkpoint()
     )
-    for _ in range(max_rounds):
-        e_next = _small_star(_large_star(e, keys), keys).checkpoint()
-        # Converged when the graph is a set of stars: every node has one
-        # edge to its centre and no centre is itself a leaf.
-        stats = e_next.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-        leaves = e_next.select(*keys, "a").distinct().count()
-        centres_as_leaves = e_next.join(
-            e_next.select(*keys, F.col("b").alias("a")).distinct(), [*keys, "a"], "left_semi"
-        ).count()
-        e = e_next
-        if stats == leaves and centres_as_leaves == 0:
+    cached = []
+    for round_no in range(1, max_rounds + 1):
+        e = _small_star(_large_star(e, keys), keys).persist()
+        cached.append(e)
+        # One job per round: converged once the graph is a set of stars,
+        # every leaf linked to its centre only.
+        done = _violations(e, keys) == 0
+        if done or round_no % checkpoint_every == 0:
+            e = materialize(e)
+            for old in cached:
+                old.unpersist()
+            cached = []
+        if done:
             break
     else:
         raise RuntimeError("connected components did not converge")

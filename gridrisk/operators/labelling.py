@@ -34,12 +34,43 @@ from gridrisk.sources.tiles import SK, latest_tiles, valid_value
 _BIG = np.iinfo(np.int64).max
 
 
+def _run_min(lab: np.ndarray, lev: np.ndarray) -> np.ndarray:
+    """Each cell takes the least label of its run of equal levels along the last axis."""
+    flat = lab.reshape(-1)
+    lv = lev.reshape(-1)
+    starts = np.ones(flat.size, dtype=bool)
+    starts[1:] = lv[1:] != lv[:-1]
+    starts[:: lab.shape[-1]] = True
+    first = np.flatnonzero(starts)
+    mins = np.minimum.reduceat(flat, first)
+    return mins[np.cumsum(starts) - 1].reshape(lab.shape)
+
+
+def _propagate(lab: np.ndarray, lev: np.ndarray, ok: np.ndarray) -> np.ndarray:
+    """Least label per 4-connected equal-level component.
+
+    Alternates run minima along rows and along columns with pointer
+    jumping (a label is the index of a cell of the same component, so
+    ``lab[lab]`` shortcuts chains) until nothing changes.
+    """
+    lev_t = np.ascontiguousarray(lev.transpose(0, 2, 1))
+    while True:
+        before = lab
+        lab = _run_min(lab, lev)
+        lab = np.ascontiguousarray(_run_min(np.ascontiguousarray(lab.transpose(0, 2, 1)), lev_t).transpose(0, 2, 1))
+        flat = lab.reshape(-1)
+        for _ in range(2):
+            lab = np.where(ok, flat[np.where(ok, lab, 0)], _BIG)
+            flat = lab.reshape(-1)
+        if np.array_equal(lab, before):
+            return lab
+
+
 def _label_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Label local components of every tile in a batch at once.
 
-    Tiles are padded into one ``(tiles, height, width)`` array; labels are
-    propagated to the least neighbour label of equal level, with pointer
-    jumping, until nothing changes.
+    Tiles are padded into one ``(tiles, height, width)`` array and every
+    valid cell ends with the least index of its component (``_propagate``).
     """
     n = batch.num_rows
     values = batch.column("values")
@@ -72,25 +103,7 @@ def _label_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     idx = np.arange(n * H * W, dtype=np.int64).reshape(n, H, W)
     lab = np.where(ok, idx, _BIG)
 
-    same_right = ok[:, :, :-1] & ok[:, :, 1:] & (lev[:, :, :-1] == lev[:, :, 1:])
-    same_down = ok[:, :-1, :] & ok[:, 1:, :] & (lev[:, :-1, :] == lev[:, 1:, :])
-    while True:
-        before = lab
-        lab = lab.copy()
-        a, b = lab[:, :, :-1], lab[:, :, 1:]
-        m = np.where(same_right, np.minimum(a, b), _BIG)
-        lab[:, :, :-1] = np.minimum(a, m)
-        lab[:, :, 1:] = np.minimum(lab[:, :, 1:], m)
-        a, b = lab[:, :-1, :], lab[:, 1:, :]
-        m = np.where(same_down, np.minimum(a, b), _BIG)
-        lab[:, :-1, :] = np.minimum(a, m)
-        lab[:, 1:, :] = np.minimum(lab[:, 1:, :], m)
-        flat_lab = lab.ravel()
-        for _ in range(2):
-            lab = np.where(ok, flat_lab[np.where(ok, lab, 0).ravel()].reshape(lab.shape), _BIG)
-            flat_lab = lab.ravel()
-        if np.array_equal(lab, before):
-            break
+    lab = _propagate(lab, lev, ok)
 
     root = np.where(valid, lab[tile_of, r, c], 0)
     rt = root // (H * W)
@@ -99,8 +112,33 @@ def _label_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     comp = (row0[rt] + rr) * gw[rt] + col0[rt] + rc
     comp_arr = pa.array(comp, type=pa.int64(), mask=~valid)
     comp_list = pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), comp_arr)
-    cols = [batch.column(i) for i in range(batch.num_columns)] + [comp_list]
-    names = list(batch.schema.names) + ["comp"]
+
+    # Local components of each tile: id, level and size (roots sort by tile).
+    roots, first, sizes = np.unique(root[valid], return_index=True, return_counts=True)
+    part_tile = roots // (H * W)
+    part_level = level[valid][first].astype(np.int32)
+    part_comp = comp[valid][first]
+    part_offsets = np.concatenate([[0], np.cumsum(np.bincount(part_tile, minlength=n))]).astype(np.int32)
+    parts = pa.ListArray.from_arrays(pa.array(part_offsets), pa.StructArray.from_arrays(
+        [pa.array(part_comp, pa.int64()), pa.array(part_level, pa.int32()), pa.array(sizes.astype(np.int64))],
+        names=["comp", "level", "cells"]))
+
+    # Valid cells on each side of their tile (a corner cell is on two sides).
+    h_of = (lengths // widths)[tile_of]
+    sides = [(c == w_of - 1, 0), (c == 0, 1), (r == h_of - 1, 2), (r == 0, 3)]
+    idx = np.concatenate([np.flatnonzero(m & valid) for m, _ in sides])
+    code = np.concatenate([np.full(np.count_nonzero(m & valid), k, np.int8) for m, k in sides])
+    order = np.argsort(tile_of[idx], kind="stable")
+    idx, code = idx[order], code[order]
+    edge_offsets = np.concatenate([[0], np.cumsum(np.bincount(tile_of[idx], minlength=n))]).astype(np.int32)
+    edges = pa.ListArray.from_arrays(pa.array(edge_offsets), pa.StructArray.from_arrays(
+        [pa.array(code.astype(np.int32)), pa.array((row0[tile_of] + r)[idx].astype(np.int32)),
+         pa.array((col0[tile_of] + c)[idx].astype(np.int32)), pa.array(level[idx].astype(np.int32)),
+         pa.array(comp[idx], pa.int64())],
+        names=["side", "row", "col", "level", "comp"]))
+
+    cols = [batch.column(i) for i in range(batch.num_columns)] + [comp_list, parts, edges]
+    names = list(batch.schema.names) + ["comp", "parts", "edges"]
     return pa.RecordBatch.from_arrays(cols, names=names)
 
 
@@ -117,49 +155,70 @@ def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 _TILE_COLS = [*SK, "row0", "col0", "width", "grid_width", "values", "nodata"]
 
 
+_PARTS = T.ArrayType(T.StructType([
+    T.StructField("comp", T.LongType()), T.StructField("level", T.IntegerType()),
+    T.StructField("cells", T.LongType())]))
+_EDGES = T.ArrayType(T.StructType([
+    T.StructField("side", T.IntegerType()), T.StructField("row", T.IntegerType()),
+    T.StructField("col", T.IntegerType()), T.StructField("level", T.IntegerType()),
+    T.StructField("comp", T.LongType())]))
+# Side codes of border cells: right, left, bottom, top.
+RIGHT, LEFT, BOTTOM, TOP = 0, 1, 2, 3
+
+
 def label_tiles(tiles: DataFrame) -> DataFrame:
-    """Tiles with ``comp``: each cell's local component id (null if invalid)."""
+    """Tiles with their labelling.
+
+    ``comp``  -- each cell's local component id (null if invalid);
+    ``parts`` -- the tile's local components: comp, level, cells;
+    ``edges`` -- valid cells on the tile's sides: side, row, col, level, comp.
+    """
     ship_package(tiles.sparkSession)
     t = tiles.select(*_TILE_COLS)
-    schema = T.StructType(t.schema.fields + [T.StructField("comp", T.ArrayType(T.LongType()), True)])
+    schema = T.StructType(t.schema.fields + [
+        T.StructField("comp", T.ArrayType(T.LongType()), True),
+        T.StructField("parts", _PARTS, True),
+        T.StructField("edges", _EDGES, True),
+    ])
     return t.mapInArrow(_label_batches, schema)
 
 
 def component_cells(labelled: DataFrame) -> DataFrame:
-    """Valid cells with their local component: SK, row, col, raster_value, comp, tile shape."""
+    """Valid cells with their local component: SK, row, col, raster_value, comp."""
     z = labelled.select(
-        *SK, "row0", "col0", "width",
-        (F.size("values") / F.col("width")).cast("int").alias("height"),
-        "nodata",
+        *SK, "row0", "col0", "width", "nodata",
         F.posexplode(F.arrays_zip("values", "comp")).alias("pos", "vc"),
     )
-    return z.select(
+    return z.filter(F.col("vc.comp").isNotNull()).select(
         *SK,
         (F.col("row0") + F.floor(F.col("pos") / F.col("width")).cast("int")).alias("row"),
         (F.col("col0") + F.pmod(F.col("pos"), F.col("width"))).alias("col"),
-        F.col("vc.values").alias("value"),
+        F.col("vc.values").cast("int").alias("raster_value"),
         F.col("vc.comp").alias("comp"),
-        "row0", "col0", "width", "height", "nodata",
-    ).filter(F.col("comp").isNotNull() & valid_value(F.col("value"), F.col("nodata"))).select(
-        *SK, "row", "col", F.col("value").cast("int").alias("raster_value"), "comp",
-        "row0", "col0", "width", "height",
     )
 
 
-def border_links(cells: DataFrame) -> DataFrame:
-    """Pairs of local components of equal level that share a tile border."""
-    c = cells
-    right = c.filter(F.col("col") == F.col("col0") + F.col("width") - 1).select(
-        *SK, "row", (F.col("col") + 1).alias("col"), "raster_value", F.col("comp").alias("u"))
-    left = c.filter(F.col("col") == F.col("col0")).select(
-        *SK, "row", "col", "raster_value", F.col("comp").alias("v"))
-    down = c.filter(F.col("row") == F.col("row0") + F.col("height") - 1).select(
-        *SK, (F.col("row") + 1).alias("row"), "col", "raster_value", F.col("comp").alias("u"))
-    top = c.filter(F.col("row") == F.col("row0")).select(
-        *SK, "row", "col", "raster_value", F.col("comp").alias("v"))
-    keys = [*SK, "row", "col", "raster_value"]
-    links = right.join(left, keys).select(*SK, "u", "v").unionByName(
-        down.join(top, keys).select(*SK, "u", "v"))
+def local_components(labelled: DataFrame) -> DataFrame:
+    """SK, comp, raster_value, cell_count of every local component (each lies in one tile)."""
+    return labelled.select(*SK, F.inline("parts")).select(
+        *SK, "comp", F.col("level").alias("raster_value"), F.col("cells").alias("cell_count"))
+
+
+def border_links(labelled: DataFrame) -> DataFrame:
+    """Pairs of local components of equal level that share a tile border.
+
+    Only border cells take part: a right-side cell meets the left-side
+    cell one column on, a bottom-side cell the top-side cell one row down.
+    """
+    e = labelled.select(*SK, F.inline("edges"))
+    keys = [*SK, "row", "col", "level"]
+    right = e.filter(F.col("side") == RIGHT).select(
+        *SK, "row", (F.col("col") + 1).alias("col"), "level", F.col("comp").alias("u"))
+    left = e.filter(F.col("side") == LEFT).select(*SK, "row", "col", "level", F.col("comp").alias("v"))
+    down = e.filter(F.col("side") == BOTTOM).select(
+        *SK, (F.col("row") + 1).alias("row"), "col", "level", F.col("comp").alias("u"))
+    top = e.filter(F.col("side") == TOP).select(*SK, "row", "col", "level", F.col("comp").alias("v"))
+    links = right.join(left, keys).select(*SK, "u", "v").unionByName(down.join(top, keys).select(*SK, "u", "v"))
     return links.filter(F.col("u") != F.col("v")).distinct()
 
 
@@ -178,14 +237,13 @@ class RegionLabels:
         # avoids re-running the Python kernel.
         self.labelled = label_tiles(t).persist()
         self.cells = component_cells(self.labelled)
-        links = border_links(self.cells)
-        roots = connected_components(links, SK, "u", "v")
-        local = self.cells.groupBy(*SK, "comp").agg(
-            F.first("raster_value").alias("raster_value"), F.count(F.lit(1)).alias("cell_count"))
+        roots = connected_components(border_links(self.labelled), SK, "u", "v")
+        local = local_components(self.labelled)
         self.components = (
             local.join(roots.withColumnRenamed("node", "comp"), [*SK, "comp"], "left")
             .withColumn("region_id", F.coalesce("root", "comp"))
             .drop("root")
+            .persist()
         )
 
     def labelled_cells(self) -> DataFrame:
