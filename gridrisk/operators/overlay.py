@@ -176,28 +176,40 @@ def exact_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...],
     """Coverage of grid cells by zones, each cell clipped exactly as a quadrilateral.
 
     A cell is the polygon through its four corners projected to EPSG:5070
-    (straight edges), as is every zone; their intersection areas come from
-    the relational polygon overlay.  Candidate cells are those inside each
-    zone's pixel-space box plus a one-cell margin.  Returns key, row, col,
+    (straight edges), as is every zone; intersection areas come from the
+    relational edge-pair integral.  Candidate (cell, zone) pairs are the
+    cells of each zone's pixel-space box plus a one-cell margin, and cell
+    edges are built directly from the corners.  Returns key, row, col,
     fraction, area (m2).
     """
-    from gridrisk.operators.polygon_overlay import intersection_areas
+    from gridrisk.operators.polygon_overlay import pair_areas, polygon_edges
 
     col, row = _lonlat_to_pixel(F.col("lon"), F.col("lat"), transform)
     boxes = zone_vertices.select(key, col.alias("c"), row.alias("r")).groupBy(key).agg(
         (F.floor(F.min("c")) - 1).cast("int").alias("c0"), (F.floor(F.max("c")) + 1).cast("int").alias("c1"),
         (F.floor(F.min("r")) - 1).cast("int").alias("r0"), (F.floor(F.max("r")) + 1).cast("int").alias("r1"))
-    cells = boxes.select(F.explode(F.sequence("r0", "r1")).alias("row"), "c0", "c1").select(
-        "row", F.explode(F.sequence("c0", "c1")).alias("col")).distinct()
-    cells = cells.withColumn("cell", F.col("row").cast("long") * F.lit(1 << 32) + F.col("col"))
-    corners = []
-    for i, (dr, dc) in enumerate(((1, 0), (1, 1), (0, 1), (0, 0), (1, 0))):
+    pairs = boxes.select(key, F.explode(F.sequence("r0", "r1")).alias("row"), "c0", "c1").select(
+        key, "row", F.explode(F.sequence("c0", "c1")).alias("col"))
+    pairs = pairs.withColumn("cell", F.col("row").cast("long") * F.lit(1 << 32) + F.col("col"))
+    cells = pairs.select("cell", "row", "col").distinct()
+
+    # Corners in order bottom-left, bottom-right, top-right, top-left (counter-
+    # clockwise for a north-up grid); the sign of the determinant fixes others.
+    a, b, c, d, e, f = transform
+    orient = 1.0 if (a * e - b * d) < 0 else -1.0
+    pts = []
+    for dr, dc in ((1, 0), (1, 1), (0, 1), (0, 0)):
         lon, lat = _cell_corner(F.col("row") + dr, F.col("col") + dc, transform)
-        corners.append(F.struct(F.lit(i).alias("point"), lon.alias("lon"), lat.alias("lat")))
-    cell_vertices = cells.select("cell", F.lit(0).alias("part"), F.lit(0).alias("ring"),
-                                 F.inline(F.array(*corners)))
-    areas = intersection_areas(cell_vertices, "cell", zone_vertices, key).filter(F.col("area") > MIN_COVER_M2)
-    out = areas.join(cells, "cell").select(key, "row", "col", "area")
+        pts.append(lonlat_to_albers(lon, lat))
+    edges = F.array(*[
+        F.struct(pts[i][0].alias("x1"), pts[i][1].alias("y1"),
+                 pts[(i + 1) % 4][0].alias("x2"), pts[(i + 1) % 4][1].alias("y2"))
+        for i in range(4)
+    ])
+    cell_edges = cells.select("cell", F.inline(edges)).filter(F.col("x1") != F.col("x2")).withColumn(
+        "s", -F.signum(F.col("x2") - F.col("x1")) * F.lit(orient))
+    areas = pair_areas(pairs.select("cell", key), cell_edges, "cell", polygon_edges(zone_vertices, key), key)
+    out = areas.filter(F.col("area") > MIN_COVER_M2).join(cells, "cell").select(key, "row", "col", "area")
     return out.withColumn("fraction", F.col("area") / cell_area(F.col("row"), F.col("col"), transform)).select(
         key, "row", "col", "fraction", "area")
 

@@ -93,9 +93,18 @@ def _pieces(edges: DataFrame, key: str) -> DataFrame:
 def intersection_areas(left_vertices: DataFrame, lkey: str, right_vertices: DataFrame, rkey: str) -> DataFrame:
     """lkey, rkey, area (m2 on EPSG:5070) for every pair of polygons that overlap."""
     le, re_ = _edges(left_vertices, lkey), _edges(right_vertices, rkey)
-    pairs = candidate_pairs(le, lkey, re_, rkey)
-    lp = _pieces(le, lkey).select(lkey, "strip", *[F.col(c).alias("l" + c) for c in ("xa", "ya", "xb", "yb", "s")])
-    rp = _pieces(re_, rkey).select(rkey, "strip", *[F.col(c).alias("r" + c) for c in ("xa", "ya", "xb", "yb", "s")])
+    return pair_areas(candidate_pairs(le, lkey, re_, rkey), le, lkey, re_, rkey)
+
+
+def pair_areas(pairs: DataFrame, left_edges: DataFrame, lkey: str, right_edges: DataFrame, rkey: str) -> DataFrame:
+    """Exact intersection area of the given candidate pairs from their signed, projected edges.
+
+    Edges are ``key, x1, y1, x2, y2, s`` on EPSG:5070 (see ``_edges``).
+    """
+    lp = _pieces(left_edges, lkey).select(
+        lkey, "strip", *[F.col(c).alias("l" + c) for c in ("xa", "ya", "xb", "yb", "s")])
+    rp = _pieces(right_edges, rkey).select(
+        rkey, "strip", *[F.col(c).alias("r" + c) for c in ("xa", "ya", "xb", "yb", "s")])
     j = lp.join(pairs, lkey).join(rp, [rkey, "strip"])
     x0 = F.greatest("lxa", "rxa")
     x1 = F.least("lxb", "rxb")
@@ -112,3 +121,8 @@ def intersection_areas(left_vertices: DataFrame, lkey: str, right_vertices: Data
     mean_abs = F.when(same, F.abs(u + v) / 2).otherwise((u * u + v * v) / (F.lit(2.0) * F.abs(u - v)))
     term = F.lit(-0.5) * F.col("ls") * F.col("rs") * mean_abs * dx
     return j.groupBy(lkey, rkey).agg(F.sum(term).alias("area"))
+
+
+def polygon_edges(vertices: DataFrame, key: str) -> DataFrame:
+    """Signed edges on EPSG:5070 of polygons given as vertices (key, part, ring, point, lon, lat)."""
+    return _edges(vertices, key)

@@ -188,8 +188,11 @@ def vertices(df: DataFrame, keys: list[str], geometry: str = "geometry") -> Data
     Null, malformed and non-polygon geometry yields no rows; points with
     non-finite coordinates are skipped.
     """
-    d = decoded(df.select(*keys, geometry), geometry).filter(F.col("g.kind").isin(*POLYGONAL))
-    v = d.select(*keys, F.inline(F.arrays_zip("g.part", "g.ring", "g.point", "g.x", "g.y")))
+    # Only polygonal kinds carry vertex arrays, so others yield no rows; not
+    # filtering on the kind keeps the decoder to one evaluation per row.
+    d = decoded(df.select(*keys, geometry), geometry)
+    v = d.select(*keys, F.inline_outer(F.arrays_zip("g.part", "g.ring", "g.point", "g.x", "g.y")))
+    v = v.filter(F.col("x").isNotNull())
     v = v.select(*keys, "part", "ring", "point", F.col("x").alias("lon"), F.col("y").alias("lat"))
     finite = ~F.isnan("lon") & ~F.isnan("lat") & (F.abs("lon") != F.lit(float("inf"))) & (
         F.abs("lat") != F.lit(float("inf")))
