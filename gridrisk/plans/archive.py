@@ -191,3 +191,30 @@ def climate_daily_clean(spark: SparkSession, root: str, years=(2021, 2022, 2023)
     return grid.join(present_rows, ["ZCTA", "obs_date"], "left").select(
         "ZCTA", "obs_date", F.coalesce("present", F.lit(False)).alias("present"),
         "tmax_c", "ozone_8h_ppb", "pm25_24h_ugm3")
+
+
+# Reference SQL (DuckDB) for the archive date jobs, used to test them.
+_FIRST_DATE_SQL = (
+    "try_strptime(nullif(regexp_extract(key, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), ''), '%Y%m%d')::DATE"
+)
+
+DATE_AVAILABILITY_SQL = f"""
+WITH req AS (
+  SELECT CAST(unnest(generate_series(DATE '2024-06-01', DATE '2024-08-31', INTERVAL 1 DAY)) AS DATE) AS d
+), have AS (
+  SELECT DISTINCT {_FIRST_DATE_SQL} AS d FROM archive_objects
+)
+SELECT req.d AS requested_date, have.d IS NOT NULL AS available
+FROM req LEFT JOIN have ON have.d = req.d
+"""
+
+VALID_DATE_LABELS_SQL = f"""
+WITH dates AS (
+  SELECT DISTINCT {_FIRST_DATE_SQL} AS issue_date FROM archive_objects
+), days AS (
+  SELECT issue_date, CAST(unnest(range(1, 8)) AS INTEGER) AS lead_day FROM dates WHERE issue_date IS NOT NULL
+)
+SELECT issue_date, lead_day, CAST(issue_date + lead_day - 1 AS DATE) AS valid_date,
+       'Day ' || lead_day || ' - ' || strftime(issue_date + lead_day - 1, '%Y-%m-%d') AS label
+FROM days
+"""

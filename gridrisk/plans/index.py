@@ -284,3 +284,51 @@ def multi_state_flag(spark: SparkSession, root: str) -> DataFrame:
     ind = read_table(spark, root, "zone_indicators").withColumn("zone_id", zone_key_from_number(F.col("ZCTA")))
     return ind.groupBy("zone_id").agg(F.count_distinct(F.trim("STATEFP10")).alias("states")).withColumn(
         "MULTI_STATE", (F.col("states") > 1).cast("int"))
+
+
+# Reference SQL (DuckDB) for jobs that SQL states directly, used to test them.
+_ZONE_ID_SQL = "CASE WHEN ZCTA BETWEEN 0 AND 99999 THEN lpad(CAST(ZCTA AS VARCHAR), 5, '0') END"
+
+RATE_PER_100_SQL = f"""
+SELECT GEOID10, {_ZONE_ID_SQL} AS zone_id,
+  CASE WHEN POV_UNIVERSE <> 0 THEN POV::DOUBLE / POV_UNIVERSE::DOUBLE * 100 END AS P_POV,
+  CASE WHEN ISO_UNIVERSE <> 0 THEN ISO::DOUBLE / ISO_UNIVERSE::DOUBLE * 100 END AS P_ISO,
+  CASE WHEN ODW_UNIVERSE <> 0 THEN ODW::DOUBLE / ODW_UNIVERSE::DOUBLE * 100 END AS P_ODW,
+  CASE WHEN RENT_UNIVERSE <> 0 THEN RENT::DOUBLE / RENT_UNIVERSE::DOUBLE * 100 END AS P_RENT
+FROM (SELECT DISTINCT ON (GEOID10) * FROM zone_indicators)
+"""
+
+MULTI_STATE_FLAG_SQL = f"""
+SELECT zone_id, count(DISTINCT trim(STATEFP10)) AS states,
+       CASE WHEN count(DISTINCT trim(STATEFP10)) > 1 THEN 1 ELSE 0 END AS MULTI_STATE
+FROM (SELECT {_ZONE_ID_SQL} AS zone_id, STATEFP10 FROM zone_indicators)
+GROUP BY zone_id
+"""
+
+EXCEEDANCE_DAY_MEAN_SQL = """
+SELECT ZCTA,
+  count(*) FILTER (WHERE year(obs_date) IN (2021, 2022, 2023) AND ozone_8h_ppb > 70) / 3.0 AS P_OZONE,
+  count(*) FILTER (WHERE year(obs_date) IN (2021, 2022, 2023) AND pm25_24h_ugm3 > 35) / 3.0 AS P_PM25
+FROM (SELECT DISTINCT ON (ZCTA, obs_date) * FROM zone_daily_climate)
+GROUP BY ZCTA
+"""
+
+EXTREME_HEAT_DAYS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (ZCTA, obs_date) * FROM zone_daily_climate
+  WHERE tmax_c IS NOT NULL AND NOT isnan(tmax_c)
+), q AS (
+  SELECT ZCTA, quantile_cont(tmax_c, 0.95) AS threshold, count(*) AS days FROM d GROUP BY ZCTA
+)
+SELECT q.ZCTA, count(DISTINCT CASE WHEN d.tmax_c > q.threshold THEN d.obs_date END) AS P_NEHD,
+       q.threshold, q.days
+FROM q JOIN d ON d.ZCTA = q.ZCTA
+GROUP BY q.ZCTA, q.threshold, q.days
+"""
+
+RELEASE_BACKFILL_SQL = "SELECT zcta5, " + ", ".join(
+    [f"arg_max({m}_CrudePrev, release_year) FILTER (WHERE {m}_CrudePrev IS NOT NULL AND NOT isnan({m}_CrudePrev))"
+     f" AS P_{HEALTH_SHORT[m]}" for m in HEALTH_MEASURES]
+    + [f"max(release_year) FILTER (WHERE {m}_CrudePrev IS NOT NULL AND NOT isnan({m}_CrudePrev)) AS {m}_year"
+       for m in HEALTH_MEASURES]
+) + " FROM health_prevalence GROUP BY zcta5"

@@ -221,3 +221,19 @@ def county_population(spark: SparkSession, root: str) -> DataFrame:
     return j.groupBy(*key).agg(
         F.sum(F.coalesce(F.col("zone_pop"), F.lit(0)) * F.col("zone_share")).alias("population"),
         F.count_distinct("zone_id").alias("zones"))
+
+
+# Reference SQL (DuckDB) for the boundary / indicator join report, used to test it.
+ZONE_ATTRIBUTE_JOIN_SQL = """
+WITH shapes AS (SELECT DISTINCT ZCTA5CE20 AS zone_id FROM zone_shapes),
+codes AS (
+  SELECT CASE WHEN ZCTA BETWEEN 0 AND 99999 THEN lpad(CAST(ZCTA AS VARCHAR), 5, '0') END AS zone_id,
+         count(*) AS indicator_rows, sum(POP) AS pop_total
+  FROM zone_indicators GROUP BY 1
+)
+SELECT coalesce(s.zone_id, c.zone_id) AS zone_id,
+       CASE WHEN s.zone_id IS NOT NULL AND c.zone_id IS NOT NULL THEN 'matched'
+            WHEN s.zone_id IS NOT NULL THEN 'no_indicators' ELSE 'no_boundary' END AS status,
+       coalesce(c.indicator_rows, 0) AS indicator_rows, CAST(c.pop_total AS BIGINT) AS pop_total
+FROM shapes s FULL OUTER JOIN codes c ON s.zone_id = c.zone_id
+"""
