@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridrisk.functions.keys import strip_blanks, zone_key_from_number, zone_key_from_text
 from gridrisk.functions.projection import lonlat_to_albers
 from gridrisk.operators.overlay import ring_areas
-from gridrisk.sources.geometry import POLYGONAL, decoded, vertices
+from gridrisk.sources.geometry import POLYGONAL, all_vertices, decoded, vertices
 from gridrisk.sources.tables import read_table
 
 # Map width (pixels) that a place's extent is fitted into, and the zoom used for a point.
@@ -77,10 +77,10 @@ def boundary_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def place_boxes(spark: SparkSession, root: str) -> DataFrame:
-    """Bounding box of every place row (null box when it has no usable vertex)."""
+    """Bounding box of every place row over all its points (null when it has none)."""
     layers = _layers(spark, root).withColumn("_row", F.xxhash64("layer", "name", "state_name", "geometry"))
     keys = ["layer", "name", "state_name", "_row"]
-    v = vertices(layers, keys)
+    v = all_vertices(layers, keys)
     boxes = v.groupBy("_row").agg(
         F.min("lon").alias("min_lon"), F.min("lat").alias("min_lat"),
         F.max("lon").alias("max_lon"), F.max("lat").alias("max_lat"))

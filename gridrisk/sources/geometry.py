@@ -29,6 +29,8 @@ DECODED = T.StructType([
     T.StructField("point", T.ArrayType(T.IntegerType())),
     T.StructField("x", T.ArrayType(T.DoubleType())),
     T.StructField("y", T.ArrayType(T.DoubleType())),
+    T.StructField("all_x", T.ArrayType(T.DoubleType())),
+    T.StructField("all_y", T.ArrayType(T.DoubleType())),
 ])
 
 POLYGONAL = ("Polygon", "MultiPolygon")
@@ -87,21 +89,42 @@ def _polygon_body(buf, off, end, dims):
     return rings, off
 
 
-def _skip_geometry(buf: bytes, off: int) -> int:
+def _skip_geometry(buf: bytes, off: int, points: list | None = None) -> int:
+    """Offset after one geometry of any type; its coordinates go to ``points``."""
     end, code, dims, off = _header(buf, off)
     if code == 1:
-        return _coords(buf, off, end, 1, dims)[1]
-    if code == 2:
+        xy, off = _coords(buf, off, end, 1, dims)
+    elif code == 2:
         n, off = _count(buf, off, end)
-        return _coords(buf, off, end, n, dims)[1]
-    if code == 3:
-        return _polygon_body(buf, off, end, dims)[1]
-    if code in (4, 5, 6, 7):
+        xy, off = _coords(buf, off, end, n, dims)
+    elif code == 3:
+        rings, off = _polygon_body(buf, off, end, dims)
+        xy = np.vstack(rings) if rings else np.zeros((0, 2))
+    elif code in (4, 5, 6, 7):
         n, off = _count(buf, off, end)
         for _ in range(n):
-            off = _skip_geometry(buf, off)
+            off = _skip_geometry(buf, off, points)
         return off
-    raise _Truncated
+    else:
+        raise _Truncated
+    if points is not None:
+        points.append(xy)
+    return off
+
+
+def all_points(buf: bytes | None) -> np.ndarray | None:
+    """Every coordinate of a completely decodable geometry of any type, else None."""
+    if buf is None:
+        return None
+    buf = bytes(buf)
+    points: list = []
+    try:
+        off = _skip_geometry(buf, 0, points)
+    except (_Truncated, struct.error, ValueError):
+        return None
+    if off != len(buf):
+        return None
+    return np.vstack(points) if points else np.zeros((0, 2))
 
 
 def parse_wkb(buf: bytes | None) -> tuple[str, list[list[np.ndarray]]]:
@@ -146,8 +169,11 @@ def parse_wkb(buf: bytes | None) -> tuple[str, list[list[np.ndarray]]]:
 
 def _decode_one(buf):
     kind, parts = parse_wkb(buf)
+    pts = all_points(buf) if kind == "other" else None
     if kind not in POLYGONAL:
-        return (kind, None, None, None, None, None, None, None, None)
+        ax = None if pts is None else pts[:, 0].astype(np.float64)
+        ay = None if pts is None else pts[:, 1].astype(np.float64)
+        return (kind, None, None, None, None, None, None, None, None, ax, ay)
     pi, ri, qi, xs, ys = [], [], [], [], []
     nr = npt = 0
     for p, rings in enumerate(parts):
@@ -161,8 +187,8 @@ def _decode_one(buf):
             nr += 1
             npt += n
     cat = (lambda a, t: np.concatenate(a).astype(t) if a else np.zeros(0, t))
-    return (kind, len(parts), nr, npt, cat(pi, np.int32), cat(ri, np.int32), cat(qi, np.int32),
-            cat(xs, np.float64), cat(ys, np.float64))
+    x, y = cat(xs, np.float64), cat(ys, np.float64)
+    return (kind, len(parts), nr, npt, cat(pi, np.int32), cat(ri, np.int32), cat(qi, np.int32), x, y, x, y)
 
 
 @F.pandas_udf(DECODED)
@@ -182,6 +208,15 @@ def decoded(df: DataFrame, geometry: str = "geometry") -> DataFrame:
     return df.withColumn("g", decode_wkb(F.col(geometry), df.sparkSession)).drop(geometry)
 
 
+def all_vertices(df: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
+    """keys, lon, lat of every finite point of any completely decodable geometry (points included)."""
+    d = decoded(df.select(*keys, geometry), geometry)
+    v = d.select(*keys, F.inline(F.arrays_zip(F.col("g.all_x").alias("lon"), F.col("g.all_y").alias("lat"))))
+    finite = ~F.isnan("lon") & ~F.isnan("lat") & (F.abs("lon") != F.lit(float("inf"))) & (
+        F.abs("lat") != F.lit(float("inf")))
+    return v.filter(finite)
+
+
 def vertices(df: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per stored vertex of polygonal geometry: keys, part, ring, point, lon, lat.
 
