@@ -32,6 +32,8 @@ from gridrisk.session import ship_package
 from gridrisk.sources.tiles import SK, latest_tiles, valid_value
 
 _BIG = np.iinfo(np.int64).max
+# Linked components (rows) up to which the id mapping is broadcast to cells.
+BROADCAST_ROOTS = 2_000_000
 
 
 def _run_min(lab: np.ndarray, lev: np.ndarray) -> np.ndarray:
@@ -226,6 +228,7 @@ class RegionLabels:
     """Regions of every snapshot in the given tiles.
 
     ``cells``      -- SK, row, col, raster_value, comp (local component)
+    ``roots``      -- SK, comp, root for components linked across tiles
     ``components`` -- SK, comp, raster_value, cell_count, region_id
     ``labelled_cells()`` -- SK, row, col, raster_value, region_id
     ``regions()``  -- SK, region_id, raster_value, cell_count
@@ -237,18 +240,27 @@ class RegionLabels:
         # avoids re-running the Python kernel.
         self.labelled = label_tiles(t).persist()
         self.cells = component_cells(self.labelled)
-        roots = connected_components(border_links(self.labelled), SK, "u", "v")
+        # Only components linked across tile borders change id; every other
+        # local component is a whole region already.
+        self.roots = connected_components(border_links(self.labelled), SK, "u", "v").withColumnRenamed(
+            "node", "comp").persist()
+        self.linked = self.roots.count()
+        roots = self.roots
         local = local_components(self.labelled)
         self.components = (
-            local.join(roots.withColumnRenamed("node", "comp"), [*SK, "comp"], "left")
+            local.join(self._small(roots), [*SK, "comp"], "left")
             .withColumn("region_id", F.coalesce("root", "comp"))
             .drop("root")
             .persist()
         )
 
+    def _small(self, roots: DataFrame) -> DataFrame:
+        """The id mapping of linked components, broadcast when its counted size allows."""
+        return F.broadcast(roots) if self.linked <= BROADCAST_ROOTS else roots
+
     def labelled_cells(self) -> DataFrame:
-        mapping = self.components.select(*SK, "comp", "region_id")
-        return self.cells.join(mapping, [*SK, "comp"]).select(*SK, "row", "col", "raster_value", "region_id")
+        cells = self.cells.join(self._small(self.roots), [*SK, "comp"], "left")
+        return cells.select(*SK, "row", "col", "raster_value", F.coalesce("root", "comp").alias("region_id"))
 
     def regions(self) -> DataFrame:
         return self.components.groupBy(*SK, "region_id").agg(

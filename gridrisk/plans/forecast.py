@@ -107,10 +107,9 @@ class Forecast:
             .groupBy(*SK, "comp", "zone_id")
             .agg(F.sum("area").alias("area"))
         )
-        mapping = lab.components.select(*SK, "comp", "region_id")
         ov = (
-            per_comp.join(mapping, [*SK, "comp"])
-            .groupBy(*SK, "region_id", "zone_id")
+            per_comp.join(lab._small(lab.roots), [*SK, "comp"], "left")
+            .groupBy(*SK, F.coalesce("root", "comp").alias("region_id"), "zone_id")
             .agg(F.sum("area").alias("area"))
             .filter(F.col("area") >= MIN_OVERLAP_M2)
         )

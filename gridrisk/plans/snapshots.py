@@ -72,9 +72,19 @@ def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date |
     return snapshot_rows(forecast(spark, root, (d,)))
 
 
+_SNAPSHOTS: dict[tuple, DataFrame] = {}
+
+
 def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot rows of every issue date in the landed tiles."""
-    return snapshot_rows(forecast(spark, root))
+    """Snapshot rows of every issue date in the landed tiles.
+
+    Several dashboard jobs read them, so they are built once per session
+    and root and kept.
+    """
+    key = (id(spark.sparkContext), root.rstrip("/"))
+    if key not in _SNAPSHOTS:
+        _SNAPSHOTS[key] = snapshot_rows(forecast(spark, root)).persist()
+    return _SNAPSHOTS[key]
 
 
 # ---------------------------------------------------------------- interpolation queries
