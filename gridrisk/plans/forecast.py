@@ -138,7 +138,7 @@ _ZONES: dict[tuple, _Zones] = {}
 
 
 def _zones(spark: SparkSession, root: str) -> _Zones:
-    key = (id(spark.sparkContext), root.rstrip("/"))
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
     if key not in _ZONES:
         _ZONES[key] = _Zones(spark, root)
     return _ZONES[key]
@@ -149,7 +149,7 @@ _CACHE: dict[tuple, Forecast] = {}
 
 def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None) -> Forecast:
     """The session's shared ``Forecast`` for a root (and optional issue dates)."""
-    key = (id(spark.sparkContext), root.rstrip("/"), issue_dates)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), issue_dates)
     if key not in _CACHE:
         _CACHE[key] = Forecast(spark, root, issue_dates)
     return _CACHE[key]

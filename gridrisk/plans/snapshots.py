@@ -81,7 +81,7 @@ def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     Several dashboard jobs read them, so they are built once per session
     and root and kept.
     """
-    key = (id(spark.sparkContext), root.rstrip("/"))
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
     if key not in _SNAPSHOTS:
         _SNAPSHOTS[key] = snapshot_rows(forecast(spark, root)).persist()
     return _SNAPSHOTS[key]

@@ -60,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -70,7 +70,7 @@ def ship_package(spark: SparkSession) -> None:
     Spark context.
     """
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     import os
     import zipfile
@@ -84,4 +84,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
