@@ -93,3 +93,21 @@ def albers_point(lon: float, lat: float) -> tuple[float, float]:
     rho = GRS80_A * math.sqrt(_C - _N * q) / _N
     theta = _N * math.radians(lon - ALBERS_LON0)
     return rho * math.sin(theta), _RHO0 - rho * math.cos(theta)
+
+
+# Spatial reference ids understood by the jobs; 4269 (NAD83) is read as 4326.
+LONLAT_SRIDS = (4326, 4269)
+MERCATOR_SRID = 3857
+ALBERS_SRID = 5070
+
+
+def to_lonlat(x: Column, y: Column, srid: Column) -> tuple[Column, Column]:
+    """Bring coordinates of any supported SRID to lon/lat; an unknown SRID is an error."""
+    mlon, mlat = mercator_to_lonlat(x, y)
+    alon, alat = albers_to_lonlat(x, y)
+    err = F.raise_error(F.concat(F.lit("unsupported SRID: "), srid.cast("string")))
+    lon = (F.when(srid.isin(*LONLAT_SRIDS), x).when(srid == MERCATOR_SRID, mlon)
+           .when(srid == ALBERS_SRID, alon).otherwise(err.cast("double")))
+    lat = (F.when(srid.isin(*LONLAT_SRIDS), y).when(srid == MERCATOR_SRID, mlat)
+           .when(srid == ALBERS_SRID, alat).otherwise(err.cast("double")))
+    return lon, lat

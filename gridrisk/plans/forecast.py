@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.keys import zone_key_from_number
-from gridrisk.functions.projection import mercator_to_lonlat
+from gridrisk.functions.projection import mercator_to_lonlat, to_lonlat
 from gridrisk.operators.labelling import RegionLabels
 from gridrisk.operators.overlay import exact_cell_coverage, ring_areas
 from gridrisk.sources.geometry import vertices
@@ -120,8 +120,10 @@ class _Zones:
     """Zone boundaries and their grid coverage, which depend on zones and grid only."""
 
     def __init__(self, spark: SparkSession, root: str):
-        z = read_table(spark, root, "zone_shapes").select(F.col("ZCTA5CE20").alias("zone_id"), "geometry")
-        self.vertices = vertices(z, ["zone_id"]).persist()
+        z = read_table(spark, root, "zone_shapes").select(F.col("ZCTA5CE20").alias("zone_id"), "geometry", "srid")
+        v = vertices(z, ["zone_id", "srid"])
+        lon, lat = to_lonlat(F.col("lon"), F.col("lat"), F.col("srid"))
+        self.vertices = v.select("zone_id", "part", "ring", "point", lon.alias("lon"), lat.alias("lat")).persist()
         self.areas = ring_areas(self.vertices, "zone_id").persist()
         self._coverage: dict[tuple, DataFrame] = {}
         self.coverage_rows: dict[tuple, int] = {}
