@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from gridrisk.operators.components import connected_components
 from gridrisk.session import ship_package
-from gridrisk.sources.tiles import SK, latest_tiles, valid_value
+from gridrisk.sources.tiles import SK, latest_tiles
 
 _BIG = np.iinfo(np.int64).max
 # Linked components (rows) up to which the id mapping is broadcast to cells.
