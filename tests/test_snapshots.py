@@ -81,6 +81,17 @@ def test_nightly_snapshot_columns_and_regions(spark, sf0001):
     assert snaps.select("issue_date").distinct().collect()[0][0] == d
 
 
+def test_publish_with_outlines(spark, sf0001, scratch):
+    from gridrisk.sources.geometry import parse_wkb
+
+    out = f"{scratch}/archive"
+    report = publish.run_nightly(spark, sf0001, out, "2024-07-05", geometry=True)
+    df = spark.read.parquet(out)
+    assert "geometry" in df.columns and report["regions"] == df.count()
+    kinds = {parse_wkb(r[0])[0] for r in df.select("geometry").collect()}
+    assert kinds <= {"Polygon", "MultiPolygon"}
+
+
 def test_publish_replaces_only_its_date(spark, sf0001, scratch):
     out = f"{scratch}/archive"
     publish.run_nightly(spark, sf0001, out, "2024-07-05")
