@@ -10,27 +10,33 @@ at most one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.session import materialize
 
 
 def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
-    """Link every larger neighbour of a node to the least node of its neighbourhood."""
+    """Link every larger neighbour of a node to the least node of its neighbourhood.
+
+    The per-node minimum is a combinable aggregate and the join back can be
+    split by adaptive skew handling, so a hub node with a huge neighbourhood
+    (the centre of a giant region) never lands in a single task.
+    """
     both = e.select(*keys, F.col("a"), F.col("b")).unionByName(
         e.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-    m = F.least(F.col("a"), F.min("b").over(Window.partitionBy(*keys, "a")))
-    out = both.select(*keys, "a", "b", m.alias("m")).filter(F.col("b") > F.col("a"))
-    return out.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    mins = both.groupBy(*keys, "a").agg(F.min("b").alias("mb"))
+    out = both.filter(F.col("b") > F.col("a")).join(mins, [*keys, "a"]).select(
+        *keys, F.col("b").alias("a"), F.least("a", "mb").alias("b"))
+    return out.distinct()
 
 
 def _small_star(e: DataFrame, keys: list[str]) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them (edges oriented a > b)."""
-    m = F.min("b").over(Window.partitionBy(*keys, "a"))
-    x = e.select(*keys, "a", "b", m.alias("m"))
-    out = x.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).filter(
-        F.col("a") != F.col("b")).unionByName(x.select(*keys, "a", F.col("m").alias("b")))
+    mins = e.groupBy(*keys, "a").agg(F.min("b").alias("m"))
+    joined = e.join(mins, [*keys, "a"])
+    out = joined.select(*keys, F.col("b").alias("a"), F.col("m").alias("b")).filter(
+        F.col("a") != F.col("b")).unionByName(mins.select(*keys, "a", F.col("m").alias("b")))
     return out.distinct()
 
 

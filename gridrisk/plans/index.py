@@ -14,7 +14,7 @@ state); zone-level inputs join on the five-digit zone code.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.keys import zone_key_from_number
@@ -169,6 +169,30 @@ def sensitivity_score(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- climate
 
 
+def interpolated_quantile(df: DataFrame, value: str, by: list[str], q: float) -> DataFrame:
+    """by..., quantile, n: linear interpolation between order statistics at ``q * (n - 1)``.
+
+    Works on value counts (a combinable aggregate) and a running count per
+    group, so memory follows distinct values, not rows.
+    """
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_k"))
+    run = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(*by, value, "_k", F.sum("_k").over(run).alias("_upto"),
+                           F.sum("_k").over(Window.partitionBy(*by)).alias("n"))
+    pos = F.lit(float(q)) * (F.col("n") - 1).cast("double")
+    lo, hi = F.floor(pos), F.ceil(pos)
+    first, last = F.col("_upto") - F.col("_k"), F.col("_upto") - 1
+
+    def at(rank):
+        return F.min(F.when((first <= rank) & (rank <= last), F.col(value)))
+
+    g = ranked.groupBy(*by, "n").agg(at(lo).alias("_lo"), at(hi).alias("_hi"), F.first(pos).alias("_pos"))
+    p, lo_i, hi_i = F.col("_pos"), F.floor(F.col("_pos")), F.ceil(F.col("_pos"))
+    interp = (hi_i - p) * F.col("_lo") + (p - lo_i) * F.col("_hi")
+    return g.select(*by, F.when(lo_i == hi_i, F.col("_lo")).otherwise(interp).alias("quantile"),
+                    F.col("n").cast("long").alias("n"))
+
+
 def clean_climate(spark: SparkSession, root: str) -> DataFrame:
     """Daily readings with exact repeats removed (one row per zone and day)."""
     return read_table(spark, root, "zone_daily_climate").dropDuplicates(["ZCTA", "obs_date"])
@@ -177,8 +201,8 @@ def clean_climate(spark: SparkSession, root: str) -> DataFrame:
 def extreme_heat_days(spark: SparkSession, root: str) -> DataFrame:
     """Days above each zone's own 95th percentile of daily maximum temperature."""
     daily = clean_climate(spark, root).filter(present(F.col("tmax_c")))
-    q = daily.groupBy("ZCTA").agg(
-        F.percentile("tmax_c", 0.95).alias("threshold"), F.count(F.lit(1)).alias("days"))
+    q = interpolated_quantile(daily, "tmax_c", ["ZCTA"], 0.95).select(
+        "ZCTA", F.col("quantile").alias("threshold"), F.col("n").alias("days"))
     hot = daily.join(q, "ZCTA").groupBy("ZCTA", "threshold", "days").agg(
         F.count_distinct(F.when(F.col("tmax_c") > F.col("threshold"), F.col("obs_date"))).alias("P_NEHD"))
     return hot.select("ZCTA", F.col("P_NEHD").cast("long"), "threshold", F.col("days").cast("long"))

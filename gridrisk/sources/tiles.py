@@ -9,7 +9,7 @@ delivery of each position wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SK = ["issue_date", "lead_day"]
@@ -19,12 +19,15 @@ TILE_POSITION = [*SK, "row0", "col0"]
 def latest_tiles(tiles: DataFrame) -> DataFrame:
     """Keep the latest delivery of every tile position.
 
-    Rows sharing a position and ``landed_at`` are exact copies, so any of
-    them may stand for the position.  The shuffle is keyed on the tile
-    position, which spreads evenly however many deliveries a day gets.
+    The latest landing time per position comes from a narrow, map-side
+    combined aggregate; tiles are then kept by a semi-join on position and
+    landing time, and exact copies (same position and landing time) collapse
+    with a combinable de-duplication.  No step gathers all deliveries of a
+    position into one task, so a heavily re-delivered tile cannot skew it.
     """
-    w = Window.partitionBy(*TILE_POSITION).orderBy(F.col("landed_at").desc())
-    return tiles.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    latest = tiles.groupBy(*TILE_POSITION).agg(F.max("landed_at").alias("landed_at"))
+    kept = tiles.join(latest, [*TILE_POSITION, "landed_at"], "left_semi")
+    return kept.dropDuplicates([*TILE_POSITION, "landed_at"])
 
 
 def valid_value(value: Column, nodata: Column) -> Column:
