@@ -236,9 +236,11 @@ class RegionLabels:
 
     def __init__(self, tiles: DataFrame, latest: bool = True):
         t = latest_tiles(tiles) if latest else tiles
-        # The labelled tiles are reused by every consumer below; keeping them
-        # avoids re-running the Python kernel.
+        # The labelled tiles feed four border joins and the component table;
+        # filling the cache once up front keeps concurrent stages from each
+        # running the Python kernel.
         self.labelled = label_tiles(t).persist()
+        self.tiles_labelled = self.labelled.count()
         self.cells = component_cells(self.labelled)
         # Only components linked across tile borders change id; every other
         # local component is a whole region already.

@@ -124,6 +124,7 @@ class _Zones:
         v = vertices(z, ["zone_id", "srid"])
         lon, lat = to_lonlat(F.col("lon"), F.col("lat"), F.col("srid"))
         self.vertices = v.select("zone_id", "part", "ring", "point", lon.alias("lon"), lat.alias("lat")).persist()
+        self.vertex_count = self.vertices.count()
         self.areas = ring_areas(self.vertices, "zone_id").persist()
         self._coverage: dict[tuple, DataFrame] = {}
         self.coverage_rows: dict[tuple, int] = {}
