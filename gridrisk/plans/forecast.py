@@ -47,10 +47,20 @@ class Forecast:
     def latest(self) -> DataFrame:
         return latest_tiles(self.tiles)
 
+    @cached_property
+    def _cells(self) -> DataFrame:
+        cells = tile_cells(self.latest).select(
+            *SK, "row", "col", F.col("value").cast("int").alias("raster_value")).persist()
+        cells.count()
+        return cells
+
     def cells(self) -> DataFrame:
-        """Valid cells of the latest deliveries: SK, row, col, raster_value."""
-        return tile_cells(self.latest).select(
-            *SK, "row", "col", F.col("value").cast("int").alias("raster_value"))
+        """Valid cells of the latest deliveries: SK, row, col, raster_value.
+
+        Several zone-level reports (some joining cells to themselves) read
+        them, so they are kept once filled.
+        """
+        return self._cells
 
     @cached_property
     def labels(self) -> RegionLabels:
