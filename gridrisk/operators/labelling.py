@@ -247,21 +247,23 @@ class RegionLabels:
         self.roots = connected_components(border_links(self.labelled), SK, "u", "v").withColumnRenamed(
             "node", "comp").persist()
         self.linked = self.roots.count()
-        roots = self.roots
         local = local_components(self.labelled)
         self.components = (
-            local.join(self._small(roots), [*SK, "comp"], "left")
+            local.join(self.region_map(), [*SK, "comp"], "left")
             .withColumn("region_id", F.coalesce("root", "comp"))
             .drop("root")
             .persist()
         )
 
-    def _small(self, roots: DataFrame) -> DataFrame:
-        """The id mapping of linked components, broadcast when its counted size allows."""
-        return F.broadcast(roots) if self.linked <= BROADCAST_ROOTS else roots
+    def region_map(self) -> DataFrame:
+        """SK, comp, root for linked components; broadcast when its counted size allows.
+
+        Components missing from it are whole regions: their id is ``comp``.
+        """
+        return F.broadcast(self.roots) if self.linked <= BROADCAST_ROOTS else self.roots
 
     def labelled_cells(self) -> DataFrame:
-        cells = self.cells.join(self._small(self.roots), [*SK, "comp"], "left")
+        cells = self.cells.join(self.region_map(), [*SK, "comp"], "left")
         return cells.select(*SK, "row", "col", "raster_value", F.coalesce("root", "comp").alias("region_id"))
 
     def regions(self) -> DataFrame:

@@ -118,7 +118,7 @@ class Forecast:
             .agg(F.sum("area").alias("area"))
         )
         ov = (
-            per_comp.join(lab._small(lab.roots), [*SK, "comp"], "left")
+            per_comp.join(lab.region_map(), [*SK, "comp"], "left")
             .groupBy(*SK, F.coalesce("root", "comp").alias("region_id"), "zone_id")
             .agg(F.sum("area").alias("area"))
             .filter(F.col("area") >= MIN_OVERLAP_M2)
