@@ -29,14 +29,20 @@ BROADCAST_COVERAGE_ROWS = 5_000_000
 
 
 class Forecast:
-    """Forecast inputs for one table root, optionally limited to some issue dates."""
+    """Forecast inputs for one table root, optionally limited to some issue dates and lead days.
 
-    def __init__(self, spark: SparkSession, root: str, issue_dates: tuple | None = None):
+    The limits are filters on the tile scan, so Parquet skips what is not needed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, issue_dates: tuple | None = None,
+                 lead_days: tuple | None = None):
         self.spark = spark
         self.root = root
         tiles = read_table(spark, root, "risk_tiles")
         if issue_dates:
             tiles = tiles.filter(F.col("issue_date").isin(*issue_dates))
+        if lead_days:
+            tiles = tiles.filter(F.col("lead_day").isin(*lead_days))
         self.tiles = tiles
 
     @cached_property
@@ -160,11 +166,12 @@ def _zones(spark: SparkSession, root: str) -> _Zones:
 _CACHE: dict[tuple, Forecast] = {}
 
 
-def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None) -> Forecast:
-    """The session's shared ``Forecast`` for a root (and optional issue dates)."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), issue_dates)
+def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None,
+             lead_days: tuple | None = None) -> Forecast:
+    """The session's shared ``Forecast`` for a root (and optional issue dates and lead days)."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), issue_dates, lead_days)
     if key not in _CACHE:
-        _CACHE[key] = Forecast(spark, root, issue_dates)
+        _CACHE[key] = Forecast(spark, root, issue_dates, lead_days)
     return _CACHE[key]
 
 

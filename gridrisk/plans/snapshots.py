@@ -231,16 +231,15 @@ def hotspot_summary(spark: SparkSession, root: str, issue_date: dt.date | str |
     have = {r[0] for r in tiles.select("issue_date").distinct().collect()}
     resolved = d if d in have else (prev if prev in have else None)
     if resolved is None:
-        return snapshot_rows_empty(spark)
-    fc = forecast(spark, root, (resolved,))
-    snaps = snapshot_rows(fc).filter(F.col("lead_day") == lead_day)
+        return _empty_summary(spark)
+    snaps = snapshot_rows(forecast(spark, root, (resolved,), (lead_day,)))
     hot = hotspots(snaps, levels, indicator, pct)
     return summarise_levels(hot, SK).select(
         "raster_value", "population", "age65_mean", F.col("regions").alias("region_count"),
         F.col("issue_date").alias("resolved_issue_date"))
 
 
-def snapshot_rows_empty(spark: SparkSession) -> DataFrame:
+def _empty_summary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
         [], "raster_value int, population double, age65_mean double, region_count bigint, resolved_issue_date date")
 
@@ -289,9 +288,9 @@ def snapshot_features(spark: SparkSession, root: str, issue_date: dt.date | str
     d = issue_date or latest_issue_date(spark, root)
     if isinstance(d, str):
         d = dt.date.fromisoformat(d)
-    fc = forecast(spark, root, (d,))
-    snaps = snapshot_rows(fc).filter(F.col("lead_day") == lead_day)
-    cells = fc.labels.labelled_cells().filter(F.col("lead_day") == lead_day)
+    fc = forecast(spark, root, (d,), (lead_day,))
+    snaps = snapshot_rows(fc)
+    cells = fc.labels.labelled_cells()
     shapes = region_outlines(cells, fc.transform).select(*SK, "region_id", "geojson")
     props = F.to_json(F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS]), {"ignoreNullFields": "false"})
     feature = F.concat(F.lit('{"type": "Feature", "properties": '), props, F.lit(', "geometry": '),
