@@ -237,3 +237,34 @@ SELECT coalesce(s.zone_id, c.zone_id) AS zone_id,
        coalesce(c.indicator_rows, 0) AS indicator_rows, CAST(c.pop_total AS BIGINT) AS pop_total
 FROM shapes s FULL OUTER JOIN codes c ON s.zone_id = c.zone_id
 """
+
+
+def county_level_cover(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of each county's area under each risk level, for every snapshot.
+
+    The grid's coverage by county polygons is computed once (exact cell
+    clipping on the equal-area plane) and joined to the forecast cells, the
+    same way zone cover is.
+    """
+    from gridrisk.operators.overlay import exact_cell_coverage
+    from gridrisk.plans.forecast import BROADCAST_COVERAGE_ROWS, MIN_OVERLAP_M2, forecast
+    from gridrisk.sources.tiles import SK
+
+    fc = forecast(spark, root)
+    counties = read_table(spark, root, "county_shapes").withColumn(
+        "county", F.xxhash64(F.lit("county"), "NAME", "STATE_NAME", F.lit(None).cast("string"), "geometry"))
+    cv = vertices(counties.select("county", "geometry"), ["county"]).persist()
+    ident = cv.groupBy("county").agg(F.min("lon").alias("county_min_lon"), F.min("lat").alias("county_min_lat"))
+    ident = ident.join(counties.select("county", "NAME", "STATE_NAME"), "county")
+    cov = exact_cell_coverage(cv, fc.transform, key="county").select("county", "row", "col", "area").persist()
+    if cov.count() <= BROADCAST_COVERAGE_ROWS:
+        cov = F.broadcast(cov)
+    county_area = ring_areas(cv, "county")
+    cover = (
+        fc.cells().join(cov, ["row", "col"])
+        .groupBy(*SK, "county", "raster_value").agg(F.sum("area").alias("area"))
+        .filter(F.col("area") >= MIN_OVERLAP_M2)
+    )
+    return cover.join(county_area, "county").join(ident, "county").select(
+        *SK, "NAME", "STATE_NAME", "county_min_lon", "county_min_lat", "raster_value",
+        (F.lit(100.0) * F.col("area") / F.col("area_m2")).alias("cover_pct"))
