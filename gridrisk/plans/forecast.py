@@ -166,6 +166,16 @@ def _zones(spark: SparkSession, root: str) -> _Zones:
 _CACHE: dict[tuple, Forecast] = {}
 
 
+def labelled_forecast(spark: SparkSession, root: str, issue_date) -> Forecast | None:
+    """A session ``Forecast`` whose regions are already labelled and cover ``issue_date``."""
+    app, r = spark.sparkContext.applicationId, root.rstrip("/")
+    for key in ((app, r, None, None), (app, r, (issue_date,), None)):
+        fc = _CACHE.get(key)
+        if fc is not None and "labels" in fc.__dict__:
+            return fc
+    return None
+
+
 def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None,
              lead_days: tuple | None = None) -> Forecast:
     """The session's shared ``Forecast`` for a root (and optional issue dates and lead days)."""

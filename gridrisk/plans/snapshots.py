@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_aggs
 from gridrisk.operators.thresholds import approx_percentile_threshold, percentile_threshold, present
-from gridrisk.plans.forecast import Forecast, forecast
+from gridrisk.plans.forecast import Forecast, forecast, labelled_forecast
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK
 
@@ -61,6 +61,24 @@ def latest_issue_date(spark: SparkSession, root: str) -> dt.date:
     return tiles.agg(F.max("issue_date")).first()[0]
 
 
+def snapshots_for(spark: SparkSession, root: str, issue_date: dt.date, lead_day: int | None = None) -> DataFrame:
+    """Snapshot rows of one issue date (and lead day).
+
+    Rows or labels the session has already materialised are reused;
+    otherwise only the requested date (and lead day) is read and labelled.
+    """
+    cond = F.col("issue_date") == F.lit(issue_date)
+    if lead_day is not None:
+        cond = cond & (F.col("lead_day") == lead_day)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    if key in _SNAPSHOTS:
+        return _SNAPSHOTS[key].filter(cond)
+    fc = labelled_forecast(spark, root, issue_date)
+    if fc is not None:
+        return snapshot_rows(fc).filter(cond)
+    return snapshot_rows(forecast(spark, root, (issue_date,), None if lead_day is None else (lead_day,)))
+
+
 def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date | str | None = None) -> DataFrame:
     """Regions of one issue date's seven lead days with area-weighted zone indicators.
 
@@ -69,7 +87,7 @@ def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date |
     d = issue_date or latest_issue_date(spark, root)
     if isinstance(d, str):
         d = dt.date.fromisoformat(d)
-    return snapshot_rows(forecast(spark, root, (d,)))
+    return snapshots_for(spark, root, d)
 
 
 _SNAPSHOTS: dict[tuple, DataFrame] = {}
@@ -232,7 +250,7 @@ def hotspot_summary(spark: SparkSession, root: str, issue_date: dt.date | str |
     resolved = d if d in have else (prev if prev in have else None)
     if resolved is None:
         return _empty_summary(spark)
-    snaps = snapshot_rows(forecast(spark, root, (resolved,), (lead_day,)))
+    snaps = snapshots_for(spark, root, resolved, lead_day)
     hot = hotspots(snaps, levels, indicator, pct)
     return summarise_levels(hot, SK).select(
         "raster_value", "population", "age65_mean", F.col("regions").alias("region_count"),
