@@ -93,6 +93,11 @@ def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date |
 _SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 
+def cached_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
+    """The session's snapshot rows for every issue date of ``root``, if already built."""
+    return _SNAPSHOTS.get((spark.sparkContext.applicationId, root.rstrip("/")))
+
+
 def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows of every issue date in the landed tiles.
 
