@@ -4,8 +4,8 @@ Alternating large-star and small-star rounds (Kiveris et al., "Connected
 Components in MapReduce and Beyond", SoCC 2014).  Each round is a pair of
 grouped aggregations and joins on the edge table; the edge set shrinks to
 stars centred on each component's least node.  The edge table is
-checkpointed every round, so lineage stays short and a lost executor costs
-at most one round.
+written to the checkpoint folder every round, so lineage stays short and a
+lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def _violations(e: DataFrame, keys: list[str]) -> int:
 
 
 def connected_components(edges: DataFrame, keys: list[str], u: str, v: str,
-                         max_rounds: int = 64, checkpoint_every: int = 2) -> DataFrame:
+                         max_rounds: int = 64) -> DataFrame:
     """Component roots of every node that appears in ``edges``.
 
     ``keys`` partition the graph (nodes of different key values are never
@@ -61,19 +61,12 @@ def connected_components(edges: DataFrame, keys: list[str], u: str, v: str,
         .filter(F.col("a") != F.col("b"))
         .distinct()
     )
-    cached = []
-    for round_no in range(1, max_rounds + 1):
-        e = _small_star(_large_star(e, keys), keys).persist()
-        cached.append(e)
-        # One job per round: converged once the graph is a set of stars,
-        # every leaf linked to its centre only.
-        done = _violations(e, keys) == 0
-        if done or round_no % checkpoint_every == 0:
-            e = materialize(e)
-            for old in cached:
-                old.unpersist()
-            cached = []
-        if done:
+    for _ in range(max_rounds):
+        # Each round is written once (so adaptive execution sizes its files
+        # and lineage stays one round long) and then checked: converged once
+        # the graph is a set of stars, every leaf linked to its centre only.
+        e = materialize(_small_star(_large_star(e, keys), keys))
+        if _violations(e, keys) == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")

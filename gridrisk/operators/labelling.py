@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridrisk.operators.components import connected_components
-from gridrisk.session import ship_package
+from gridrisk.session import materialize, ship_package
 from gridrisk.sources.tiles import SK, latest_tiles
 
 _BIG = np.iinfo(np.int64).max
@@ -236,23 +236,21 @@ class RegionLabels:
 
     def __init__(self, tiles: DataFrame, latest: bool = True):
         t = latest_tiles(tiles) if latest else tiles
-        # The labelled tiles feed four border joins and the component table;
-        # filling the cache once up front keeps concurrent stages from each
+        # The labelled tiles feed four border joins, the component table and
+        # the cells; writing them once keeps concurrent stages from each
         # running the Python kernel.
-        self.labelled = label_tiles(t).persist()
-        self.tiles_labelled = self.labelled.count()
+        self.labelled = materialize(label_tiles(t))
         self.cells = component_cells(self.labelled)
         # Only components linked across tile borders change id; every other
         # local component is a whole region already.
-        self.roots = connected_components(border_links(self.labelled), SK, "u", "v").withColumnRenamed(
-            "node", "comp").persist()
+        self.roots = materialize(connected_components(border_links(self.labelled), SK, "u", "v")
+                                 .withColumnRenamed("node", "comp"))
         self.linked = self.roots.count()
         local = local_components(self.labelled)
-        self.components = (
+        self.components = materialize(
             local.join(self.region_map(), [*SK, "comp"], "left")
             .withColumn("region_id", F.coalesce("root", "comp"))
             .drop("root")
-            .persist()
         )
 
     def region_map(self) -> DataFrame:

@@ -3,8 +3,9 @@
 ``Forecast`` gathers, for one table root, what most forecast jobs need:
 the latest tile deliveries, valid cells, region labels, valid zone
 boundaries and the cell x zone coverage table.  Expensive intermediates
-are computed once per session and root and kept (persisted or
-checkpointed), the way a pipeline materialises shared stages.
+are computed once per session and root and kept -- written as tables in
+the checkpoint folder or persisted when small -- the way a pipeline
+materialises shared stages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from gridrisk.functions.keys import zone_key_from_number
 from gridrisk.functions.projection import mercator_to_lonlat, to_lonlat
 from gridrisk.operators.labelling import RegionLabels
 from gridrisk.operators.overlay import exact_cell_coverage, ring_areas
+from gridrisk.session import materialize
 from gridrisk.sources.geometry import vertices
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK, grid_transform, latest_tiles, raster_cells_frame, tile_cells
@@ -55,10 +57,8 @@ class Forecast:
 
     @cached_property
     def _cells(self) -> DataFrame:
-        cells = tile_cells(self.latest).select(
-            *SK, "row", "col", F.col("value").cast("int").alias("raster_value")).persist()
-        cells.count()
-        return cells
+        return materialize(tile_cells(self.latest).select(
+            *SK, "row", "col", F.col("value").cast("int").alias("raster_value")))
 
     def cells(self) -> DataFrame:
         """Valid cells of the latest deliveries: SK, row, col, raster_value.
@@ -129,7 +129,7 @@ class Forecast:
             .agg(F.sum("area").alias("area"))
             .filter(F.col("area") >= MIN_OVERLAP_M2)
         )
-        return ov.persist()
+        return materialize(ov)
 
 
 class _Zones:

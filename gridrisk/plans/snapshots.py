@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_aggs
 from gridrisk.operators.thresholds import approx_percentile_threshold, percentile_threshold, present
 from gridrisk.plans.forecast import Forecast, forecast, labelled_forecast
+from gridrisk.session import materialize
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK
 
@@ -106,7 +107,7 @@ def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     key = (spark.sparkContext.applicationId, root.rstrip("/"))
     if key not in _SNAPSHOTS:
-        _SNAPSHOTS[key] = snapshot_rows(forecast(spark, root)).persist()
+        _SNAPSHOTS[key] = materialize(snapshot_rows(forecast(spark, root)))
     return _SNAPSHOTS[key]
 
 

@@ -30,7 +30,7 @@ def test_cell_overlay_runs_without_python_after_decoding(spark, sf0001):
 
 def test_issue_date_filter_reaches_the_scan(spark, sf0001):
     fc = Forecast(spark, sf0001, (dt.date(2024, 7, 5),))
-    plan = _plan(fc.cells())
+    plan = _plan(fc.latest)
     assert "PushedFilters: [" in plan and "issue_date" in plan.split("PushedFilters: [")[1].split("]")[0]
 
 
