@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.session import materialize
+from gridrisk.session import discard, materialize
 
 
 def _large_star(e: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,8 +48,7 @@ def _violations(e: DataFrame, keys: list[str]) -> int:
     return per_node.filter((F.col("l") > 1) | ((F.col("l") > 0) & (F.col("c") > 0))).count()
 
 
-def connected_components(edges: DataFrame, keys: list[str], u: str, v: str,
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, keys: list[str], u: str, v: str) -> DataFrame:
     """Component roots of every node that appears in ``edges``.
 
     ``keys`` partition the graph (nodes of different key values are never
@@ -61,14 +60,13 @@ def connected_components(edges: DataFrame, keys: list[str], u: str, v: str,
         .filter(F.col("a") != F.col("b"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    settled = False
+    while not settled:
         # Each round is written once (so adaptive execution sizes its files
         # and lineage stays one round long) and then checked: converged once
         # the graph is a set of stars, every leaf linked to its centre only.
-        e = materialize(_small_star(_large_star(e, keys), keys))
-        if _violations(e, keys) == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        previous, e = e, materialize(_small_star(_large_star(e, keys), keys))
+        discard(previous)
+        settled = _violations(e, keys) == 0
     centres = e.select(*keys, F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return e.select(*keys, F.col("a").alias("node"), F.col("b").alias("root")).unionByName(centres)

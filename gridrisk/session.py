@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
+import weakref
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,20 +50,46 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path under the checkpoint folder; what is written there goes when the application ends."""
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    fs, location = _file_system(spark, path)
+    fs.mkdirs(location.getParent())
+    fs.deleteOnExit(location)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
     This cuts lineage like ``checkpoint()`` but computes the plan once.
     Used where results feed further self-joining steps (iterative graph
-    rounds, ranks of ranks) whose plans would otherwise keep growing.
+    rounds, ranks of ranks) whose plans would otherwise keep growing.  The
+    table goes when the application ends, or earlier through ``discard``.
     """
-    import uuid
-
-    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = scratch_path(spark)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _written[id(table)] = (weakref.ref(table, lambda _, key=id(table): _written.pop(key, None)), path)
+    return table
+
 
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        ref, path = _written.pop(id(table), (None, None))
+        if ref is not None and ref() is table:
+            fs, location = _file_system(table.sparkSession, path)
+            fs.delete(location, True)
 
+
+def _file_system(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+_written: dict[int, tuple[weakref.ref, str]] = {}
 _shipped: set[str] = set()
 
 
@@ -72,9 +102,6 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.applicationId in _shipped:
         return
-    import os
-    import zipfile
-
     pkg = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="gridrisk-pkg-"), "gridrisk.zip")
     with zipfile.ZipFile(out, "w") as zf:
