@@ -65,7 +65,7 @@ class Encoder:
         cut = {w: PARTS(w) for w in words}
         if len(self.parts) > KEPT_WORDS:
             self.parts = {}
-        new = list({p for parts in cut.values() for p in parts} - self.parts.keys())
+        new = [p for p in {p for parts in cut.values() for p in parts} if p not in self.parts]
         for part, found in zip(new, self.part.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.parts[part] = _packed(found.ids)
         self.words |= {w: b"".join(map(self.parts.get, parts)) for w, parts in cut.items()}
