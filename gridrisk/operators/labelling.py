@@ -32,8 +32,6 @@ from gridrisk.session import materialize, ship_package
 from gridrisk.sources.tiles import SK, latest_tiles
 
 _BIG = np.iinfo(np.int64).max
-# Linked components (rows) up to which the id mapping is broadcast to cells.
-BROADCAST_ROOTS = 2_000_000
 
 
 def _run_min(lab: np.ndarray, lev: np.ndarray) -> np.ndarray:
@@ -245,7 +243,6 @@ class RegionLabels:
         # local component is a whole region already.
         self.roots = materialize(connected_components(border_links(self.labelled), SK, "u", "v")
                                  .withColumnRenamed("node", "comp"))
-        self.linked = self.roots.count()
         local = local_components(self.labelled)
         self.components = materialize(
             local.join(self.region_map(), [*SK, "comp"], "left")
@@ -254,11 +251,11 @@ class RegionLabels:
         )
 
     def region_map(self) -> DataFrame:
-        """SK, comp, root for linked components; broadcast when its counted size allows.
+        """SK, comp, root for linked components.
 
         Components missing from it are whole regions: their id is ``comp``.
         """
-        return F.broadcast(self.roots) if self.linked <= BROADCAST_ROOTS else self.roots
+        return self.roots
 
     def labelled_cells(self) -> DataFrame:
         cells = self.cells.join(self.region_map(), [*SK, "comp"], "left")

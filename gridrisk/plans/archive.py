@@ -115,12 +115,10 @@ def archive_date_index(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_key_format(spark: SparkSession, root: str) -> DataFrame:
     """Archive object name of every landed (issue date, lead day), and whether it is archived."""
     tiles = read_table(spark, root, "risk_tiles").select(*SK).distinct()
-    keys = read_table(spark, root, "archive_objects").select(F.col("key").alias("_k"))
-    named = tiles.select(*SK, snapshot_key(F.col("issue_date"), F.col("lead_day")).alias("key"),
-                         snapshot_key(F.col("issue_date"), F.col("lead_day"), "+").alias("_plus"))
-    hit = named.join(keys, (F.col("_k") == F.col("key")) | (F.col("_k") == F.col("_plus")), "left_semi") \
-        .select(*SK, F.lit(True).alias("archived"))
-    return named.join(hit, SK, "left").select(*SK, "key", F.coalesce("archived", F.lit(False)).alias("archived"))
+    keys = read_table(spark, root, "archive_objects").select(F.regexp_replace("key", r"(?<=_Day)\+", " ").alias("key"))
+    named = tiles.select(*SK, snapshot_key(F.col("issue_date"), F.col("lead_day")).alias("key"))
+    hit = keys.distinct().withColumn("archived", F.lit(True))
+    return named.join(hit, "key", "left").select(*SK, "key", F.coalesce("archived", F.lit(False)).alias("archived"))
 
 
 def issue_date_from_clock(spark: SparkSession, root: str) -> DataFrame:

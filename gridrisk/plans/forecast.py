@@ -21,13 +21,11 @@ from gridrisk.operators.labelling import RegionLabels
 from gridrisk.operators.overlay import exact_cell_coverage, ring_areas
 from gridrisk.session import materialize
 from gridrisk.sources.geometry import vertices
-from gridrisk.sources.tables import read_table
+from gridrisk.sources.tables import read_table, session_key
 from gridrisk.sources.tiles import SK, grid_transform, latest_tiles, raster_cells_frame, tile_cells
 
 # Overlaps smaller than this (m2) are slivers from shared edges.
 MIN_OVERLAP_M2 = 1.0
-# Largest coverage table (rows) joined by broadcast; beyond it the join shuffles.
-BROADCAST_COVERAGE_ROWS = 5_000_000
 
 
 class Forecast:
@@ -86,16 +84,9 @@ class Forecast:
         """zone_id, row, col, fraction, area: the grid's coverage by every zone."""
         return _zones(self.spark, self.root).coverage(self.transform)
 
-    @property
-    def coverage_rows(self) -> int:
-        return _zones(self.spark, self.root).coverage_rows[self.transform]
-
     def with_coverage(self, cells: DataFrame) -> DataFrame:
         """Cells joined to the zones covering them (one row per cell and zone)."""
-        cov = self.coverage.select("zone_id", "row", "col", "area")
-        if self.coverage_rows <= BROADCAST_COVERAGE_ROWS:
-            cov = F.broadcast(cov)
-        return cells.join(cov, ["row", "col"])
+        return cells.join(self.coverage.select("zone_id", "row", "col", "area"), ["row", "col"])
 
     @cached_property
     def indicators(self) -> DataFrame:
@@ -143,13 +134,10 @@ class _Zones:
         self.vertex_count = self.vertices.count()
         self.areas = ring_areas(self.vertices, "zone_id").persist()
         self._coverage: dict[tuple, DataFrame] = {}
-        self.coverage_rows: dict[tuple, int] = {}
 
     def coverage(self, transform: tuple[float, ...]) -> DataFrame:
         if transform not in self._coverage:
-            cov = exact_cell_coverage(self.vertices, transform).persist()
-            self.coverage_rows[transform] = cov.count()
-            self._coverage[transform] = cov
+            self._coverage[transform] = materialize(exact_cell_coverage(self.vertices, transform))
         return self._coverage[transform]
 
 
@@ -157,7 +145,7 @@ _ZONES: dict[tuple, _Zones] = {}
 
 
 def _zones(spark: SparkSession, root: str) -> _Zones:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = session_key(spark, root)
     if key not in _ZONES:
         _ZONES[key] = _Zones(spark, root)
     return _ZONES[key]
@@ -168,8 +156,8 @@ _CACHE: dict[tuple, Forecast] = {}
 
 def labelled_forecast(spark: SparkSession, root: str, issue_date) -> Forecast | None:
     """A session ``Forecast`` whose regions are already labelled and cover ``issue_date``."""
-    app, r = spark.sparkContext.applicationId, root.rstrip("/")
-    for key in ((app, r, None, None), (app, r, (issue_date,), None)):
+    own = session_key(spark, root)
+    for key in ((*own, None, None), (*own, (issue_date,), None)):
         fc = _CACHE.get(key)
         if fc is not None and "labels" in fc.__dict__:
             return fc
@@ -179,7 +167,7 @@ def labelled_forecast(spark: SparkSession, root: str, issue_date) -> Forecast |
 def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None,
              lead_days: tuple | None = None) -> Forecast:
     """The session's shared ``Forecast`` for a root (and optional issue dates and lead days)."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), issue_dates, lead_days)
+    key = (*session_key(spark, root), issue_dates, lead_days)
     if key not in _CACHE:
         _CACHE[key] = Forecast(spark, root, issue_dates, lead_days)
     return _CACHE[key]

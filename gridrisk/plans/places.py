@@ -247,7 +247,7 @@ def county_level_cover(spark: SparkSession, root: str) -> DataFrame:
     same way zone cover is.
     """
     from gridrisk.operators.overlay import exact_cell_coverage
-    from gridrisk.plans.forecast import BROADCAST_COVERAGE_ROWS, MIN_OVERLAP_M2, forecast
+    from gridrisk.plans.forecast import MIN_OVERLAP_M2, forecast
     from gridrisk.sources.tiles import SK
 
     fc = forecast(spark, root)
@@ -256,9 +256,7 @@ def county_level_cover(spark: SparkSession, root: str) -> DataFrame:
     cv = vertices(counties.select("county", "geometry"), ["county"]).persist()
     ident = cv.groupBy("county").agg(F.min("lon").alias("county_min_lon"), F.min("lat").alias("county_min_lat"))
     ident = ident.join(counties.select("county", "NAME", "STATE_NAME"), "county")
-    cov = exact_cell_coverage(cv, fc.transform, key="county").select("county", "row", "col", "area").persist()
-    if cov.count() <= BROADCAST_COVERAGE_ROWS:
-        cov = F.broadcast(cov)
+    cov = exact_cell_coverage(cv, fc.transform, key="county").select("county", "row", "col", "area")
     county_area = ring_areas(cv, "county")
     cover = (
         fc.cells().join(cov, ["row", "col"])

@@ -18,7 +18,7 @@ from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_agg
 from gridrisk.operators.thresholds import approx_percentile_threshold, percentile_threshold, present
 from gridrisk.plans.forecast import Forecast, forecast, labelled_forecast
 from gridrisk.session import materialize
-from gridrisk.sources.tables import read_table
+from gridrisk.sources.tables import read_table, session_key
 from gridrisk.sources.tiles import SK
 
 # Numeric columns of the indicator sheet that snapshots carry as weighted means.
@@ -71,7 +71,7 @@ def snapshots_for(spark: SparkSession, root: str, issue_date: dt.date, lead_day:
     cond = F.col("issue_date") == F.lit(issue_date)
     if lead_day is not None:
         cond = cond & (F.col("lead_day") == lead_day)
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = session_key(spark, root)
     if key in _SNAPSHOTS:
         return _SNAPSHOTS[key].filter(cond)
     fc = labelled_forecast(spark, root, issue_date)
@@ -94,18 +94,13 @@ def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date |
 _SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 
-def cached_snapshots(spark: SparkSession, root: str) -> DataFrame | None:
-    """The session's snapshot rows for every issue date of ``root``, if already built."""
-    return _SNAPSHOTS.get((spark.sparkContext.applicationId, root.rstrip("/")))
-
-
 def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot rows of every issue date in the landed tiles.
 
     Several dashboard jobs read them, so they are built once per session
     and root and kept.
     """
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
+    key = session_key(spark, root)
     if key not in _SNAPSHOTS:
         _SNAPSHOTS[key] = materialize(snapshot_rows(forecast(spark, root)))
     return _SNAPSHOTS[key]

@@ -95,6 +95,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def session_key(spark: SparkSession, root: str) -> tuple:
+    """Names a root's tables as they are now, so that what a session keeps is not used once new files land."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    whole = fs.getContentSummary(folder)
+    newest = max((s.getModificationTime() for s in fs.listStatus(folder)), default=0)
+    return spark.sparkContext.applicationId, root.rstrip("/"), whole.getLength(), whole.getFileCount(), newest
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -3,19 +3,14 @@
 Records arrive as files in ``reported_at`` order, including reports months
 late and resubmissions that may move an activation to another zone.  Late
 rows are never dropped (there is no watermark: correctness needs every
-row).  Each micro-batch:
-
-1. derives the count changes it causes -- for every activation whose latest
-   submission changes, -1 on its old (zone, year) and +1 on its new one --
-   and records them under the batch id (once; a replay reuses them);
-2. merges the batch into the store of latest submissions, rewriting only
-   the id buckets it touches (dynamic partition overwrite);
-3. recounts just the (zone, year) groups named by the batch's changes from
-   the store and replaces them in the counts table.
-
-Every step is a function of the store and the batch, so replaying a batch
-after a failure gives the same tables; the stream checkpoint makes sure no
-file is skipped or read twice.
+row).  Each micro-batch writes two small folders under its own number:
+
+1. ``submissions``: the latest submission of each activation in the batch;
+2. ``changes``: what the batch changes in the counts -- for every activation
+   with a new latest submission, -1 for the old zone and year and +1 for the new.
+
+The counts are the sum of all changes.  A batch reads only folders of earlier
+batches, so replaying it after a stop at any point writes the same rows again.
 """
 
 from __future__ import annotations
@@ -26,78 +21,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridrisk.plans.ems import count_by_zone_year, latest_submissions
+from gridrisk.plans.ems import COUNTED_COLUMNS, count_by_zone_year, latest_submissions
 from gridrisk.session import checkpoint_dir
 from gridrisk.sources.tables import EMS_ACTIVATIONS
+from gridrisk.sources.versions import finished, read_numbered
 
-ID_BUCKETS = 64
-_STORE = T.StructType([*EMS_ACTIVATIONS.fields, T.StructField("zone_id", T.StringType()),
-                       T.StructField("bucket", T.IntegerType())])
+_SUBMISSIONS = T.StructType([f for f in EMS_ACTIVATIONS.fields if f.name in COUNTED_COLUMNS])
 _COUNTS = T.StructType([T.StructField("zone_id", T.StringType()), T.StructField("year", T.IntegerType()),
                         T.StructField("activations", T.LongType()), T.StructField("late", T.LongType())])
-_CHANGES = T.StructType([T.StructField("zone_id", T.StringType()), T.StructField("year", T.IntegerType())])
-
-
-def _bucket(col: str = "activation_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(ID_BUCKETS)).cast("int")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], schema)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _total(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("zone_id", "year").agg(F.sum("activations").alias("activations"), F.sum("late").alias("late"))
 
 
 def apply_batch(spark: SparkSession, state: str, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of activation records into the state under ``state``."""
-    checkpoint_dir(spark)
-    store_path, counts_path = f"{state}/latest", f"{state}/counts"
-    changes_path = f"{state}/changes/batch_id={batch_id}"
-    incoming = latest_submissions(batch).withColumn("bucket", _bucket()).checkpoint()
-    buckets = incoming.select("bucket").distinct()
-    store = _read(spark, store_path, _STORE)
-    touched_store = store.join(F.broadcast(buckets), "bucket", "left_semi")
-    merged = latest_submissions(
-        touched_store.drop("zone_id", "bucket").unionByName(incoming.drop("zone_id", "bucket"))
-    ).withColumn("bucket", _bucket()).checkpoint()
-
-    if not _exists(spark, changes_path):
-        old = touched_store.join(incoming.select("activation_id"), "activation_id", "left_semi")
-        new = merged.join(incoming.select("activation_id"), "activation_id", "left_semi")
-        same = ["activation_id", "reported_at", "disposition", "zone_id", "incident_at"]
-        changed_old = old.join(new.select(*same), same, "left_anti")
-        changed_new = new.join(old.select(*same), same, "left_anti")
-        groups = changed_old.unionByName(changed_new).select(
-            "zone_id", F.year("incident_at").alias("year")).distinct()
-        groups.write.mode("overwrite").parquet(changes_path)
-
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(store_path))
-
-    groups = spark.read.schema(_CHANGES).parquet(changes_path).select(
-        F.col("zone_id").alias("g_zone"), F.col("year").alias("g_year"))
-    in_group = F.col("zone_id").eqNullSafe(F.col("g_zone")) & (F.col("year") == F.col("g_year"))
-    store = spark.read.schema(_STORE).parquet(store_path).withColumn("year", F.year("incident_at"))
-    recounted = count_by_zone_year(store.join(F.broadcast(groups), in_group, "left_semi").drop("year"))
-    counts = _read(spark, counts_path, _COUNTS)
-    kept = counts.join(F.broadcast(groups), in_group, "left_anti")
-    kept.select("zone_id", "year", "activations", "late").unionByName(recounted).checkpoint().write.mode(
-        "overwrite").parquet(counts_path)
+    path = f"{state}/submissions"
+    latest_submissions(batch.select(*COUNTED_COLUMNS)).drop("zone_id").write.mode("overwrite").parquet(
+        f"{path}/batch={batch_id}")
+    new = read_numbered(spark, path, "batch", [batch_id], _SUBMISSIONS)
+    earlier = read_numbered(spark, path, "batch", [n for n in finished(spark, path, "batch") if n < batch_id], _SUBMISSIONS)
+    old = latest_submissions(earlier.join(new.select("activation_id"), "activation_id", "left_semi"))
+    now = latest_submissions(old.select(*COUNTED_COLUMNS).unionByName(new.select(*COUNTED_COLUMNS)))
+    gone = count_by_zone_year(old).select("zone_id", "year", (-F.col("activations")).alias("activations"),
+                                          (-F.col("late")).alias("late"))
+    changes = _total(count_by_zone_year(now).unionByName(gone))
+    changes.filter("activations != 0 or late != 0").write.mode("overwrite").parquet(f"{state}/changes/batch={batch_id}")
 
 
 def start_counts_stream(spark: SparkSession, landing: str, state: str, checkpoint: str,
-                        files_per_batch: int | None = None, file_glob: str | None = None):
-    """Start the counting stream over the files in the folder ``landing``; returns the StreamingQuery."""
+                        files_per_batch: int | None = None):
+    """Start the counting stream over ``landing``, a folder or a pattern of paths; returns the StreamingQuery."""
     reader = spark.readStream.schema(EMS_ACTIVATIONS)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
@@ -109,13 +65,14 @@ def start_counts_stream(spark: SparkSession, landing: str, state: str, checkpoin
 
 
 def read_counts(spark: SparkSession, state: str) -> DataFrame:
-    return _read(spark, f"{state}/counts", _COUNTS)
+    """Counts after all complete batches."""
+    path = f"{state}/changes"
+    return _total(read_numbered(spark, path, "batch", finished(spark, path, "batch"), _COUNTS)).filter("activations > 0")
 
 
 def ems_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed activations through the counter until caught up; return the counts."""
     base = f"{checkpoint_dir(spark)}/ems-counts-{uuid.uuid4().hex}"
-    q = start_counts_stream(spark, root, f"{base}/state", f"{base}/stream", file_glob="ems_activations.parquet")
-    q.awaitTermination()
+    landed = f"{root}/ems_activations.parquet*"  # one file or a folder of parts
+    start_counts_stream(spark, landed, f"{base}/state", f"{base}/stream").awaitTermination()
     return read_counts(spark, f"{base}/state")
-
