@@ -6,12 +6,13 @@ import json
 import os
 import re
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
 END_ID = 1
 #: Words kept with their ids by each Python worker, in each of two tables.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
 #: Characters that normalisation leaves alone but for case, so that words can be cut here as the tokenizer cuts them.
 OTHER = re.compile("[^\t\n\r\x20-\x7e\xa1-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ]|<\\|").search
 PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+").findall
@@ -42,8 +43,10 @@ class Encoder:
         self.by_word = lowers and (steps[0].get("pattern"), steps[0].get("behavior"), steps[0].get("invert")) == (
             {"Regex": PATTERN}, "Removed", True)
         if self.by_word:
-            rules |= {"normalizer": None, "pre_tokenizer": steps[1]}
-            self.part = Tokenizer.from_str(json.dumps(rules))
+            # The vocabulary writes each byte of a character as a sign of its own.
+            written = self.whole.pre_tokenizer.pre_tokenize_str
+            self.signs = {c: written(chr(c))[0][0] for c in range(0x21, 0x250) if not OTHER(chr(c))}
+            self.model = self.whole.model
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -65,9 +68,10 @@ class Encoder:
         cut = {w: PARTS(w) for w in words}
         if len(self.parts) > KEPT_WORDS:
             self.parts = {}
-        new = [p for p in {p for parts in cut.values() for p in parts} if p not in self.parts]
-        for part, found in zip(new, self.part.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.parts[part] = _packed(found.ids)
+        for part in {p for parts in cut.values() for p in parts}:
+            if part not in self.parts:
+                found = self.model.tokenize(part.translate(self.signs))
+                self.parts[part] = pack(f"<{len(found)}I", *(t.id for t in found))
         self.words |= {w: b"".join(map(self.parts.get, parts)) for w, parts in cut.items()}
 
 
