@@ -47,7 +47,9 @@ def fit_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.
     """Features (sorted, the first is -1 for the intercept) and weights other than zero, learned row by row."""
     held, count = np.unique(np.concatenate([np.unique(x) for x in rows] or [np.zeros(0, np.int32)]), return_counts=True)
     held = held[count >= LEAST_ROWS]
-    known = [np.r_[0, 1 + np.searchsorted(held, np.intersect1d(x, held))].astype(np.int64) for x in rows]
+    place = np.zeros(1 << FEATURE_BITS, np.int32)
+    place[held] = np.arange(1, len(held) + 1)
+    known = [np.r_[0, found[found > 0]] for found in (place[np.unique(x)] for x in rows)]
     z, n, l1 = np.zeros(len(held) + 1), np.zeros(len(held) + 1), np.r_[0, np.full(len(held), L1)]
 
     def weights(at) -> np.ndarray:
