@@ -4,20 +4,22 @@ Texts become token ids, and only documents longer than a sequence are cut.  A se
 piece left; a subset-sum search over bitsets then finds the combination of the lengths still available that
 fills the rest best.  Equal lengths are interchangeable, so the search runs on how many pieces there are
 of each length - a table no longer than a sequence - and each combination is used as often as
-its lengths last.  Pieces of a length are then numbered in parallel and take the places planned for them.
+its lengths last.  Pieces of a length are numbered by the task that cuts them, and the numbers of all tasks
+are put end to end, so that each piece takes its planned place without a sort of the pieces.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.llm.running import running_totals
 from gridrisk.llm.tokens import END_ID, encoder
 from gridrisk.session import materialize, ship_package
 
@@ -73,28 +75,31 @@ def pieces(docs: DataFrame, spec: str, capacity: int = SEQUENCE_TOKENS, id_col:
            text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` of every piece, and its ``ids`` (32-bit little-endian) if wanted.
 
-    ``spec`` is the text of a tokenizer file.  Each document ends with the id 1.
+    ``spec`` is the text of a tokenizer file.  Each document ends with the id 1.  ``task`` and ``nth`` number the
+    pieces of one length within the task that cut them; they hold once the rows are written.
     """
     ship_package(docs.sparkSession)
     end = END_ID.to_bytes(4, "little")
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-              ("ids_crc32", pa.int64()), ("ids", pa.binary())][:6 if with_ids else 5]
+              ("ids_crc32", pa.int64()), ("task", pa.int32()), ("nth", pa.int64()), ("ids", pa.binary())][:8 if with_ids else 7]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(spec)
+        own, task, seen = encoder(spec), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = own.encode(text.as_py()) + end
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
-            columns = list(zip(*rows, strict=True)) or [()] * 6
+                    length = len(part) // 4
+                    rows.append((doc, k, at // 4, length, zlib.crc32(part), task, seen[length], part))
+                    seen[length] += 1
+            columns = list(zip(*rows, strict=True)) or [()] * 8
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=False)],
                                              schema=pa.schema(fields))
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return narrow.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"
+    return narrow.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
                              + ", ids binary" * with_ids)
 
 
@@ -105,9 +110,14 @@ def pack(parts: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     others; an empty table gives an empty result.
     """
     ship_package(parts.sparkSession)
-    counts = {r["length"]: r["count"] for r in parts.groupBy("length").count().collect()}  # at most ``capacity`` rows
+    per_task = parts.groupBy("length", "task").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Written, so that Spark knows its size and moves the pieces only if it is too large to send to all of them.
+    first = materialize(per_task.select("length", "task", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_first")))
+    counts = {r["length"]: r["n"] for r in first.groupBy("length").agg(F.sum("n").alias("n")).collect()}  # at most ``capacity`` rows
     rows = plan(counts, capacity)
-    ranked = running_totals(parts, "length", ["doc_id", "piece"], F.lit(1), "_rank")
+    kept = [c for c in parts.columns if c not in ("task", "nth")]
+    ranked = parts.join(first.drop("n"), ["length", "task"]).select(*kept, (F.col("_first") + F.col("nth")).alias("_rank"))
     starts = rows[:, 0] << 44 | rows[:, 1]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +128,7 @@ def pack(parts: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             found = [pa.array(row[:, 3] + nth // row[:, 2]), pa.array(row[:, 4] + nth % row[:, 2] * length)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found], [*batch.schema.names[:-1], "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in parts.select(*kept).schema)
     return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
