@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.archive import (
@@ -17,6 +17,7 @@ from gridrisk.functions.archive import (
     snapshot_key,
     valid_date,
 )
+from gridrisk.session import materialize
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK
 
@@ -133,8 +134,10 @@ def tile_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per issue date and lead day: tiles landed, positions, repeats, corrections, late, missing."""
     tiles = read_table(spark, root, "risk_tiles")
     pos = [*SK, "row0", "col0"]
-    # Exact repeats share position and landing time (and so every value).
-    deliveries = tiles.groupBy(*pos, "landed_at").agg(
+    # Exact repeats share position and landing time (and so every value).  A hash stands for the cells; it
+    # passes over missing ones, so their places are hashed too.
+    digest = F.xxhash64("values", F.transform("values", F.isnull))
+    deliveries = tiles.select(*pos, "landed_at", digest.alias("values")).groupBy(*pos, "landed_at").agg(
         F.count(F.lit(1)).alias("copies"), F.first("values").alias("values"))
     per_pos = deliveries.groupBy(*pos).agg(
         F.min_by("values", "landed_at").alias("first_values"),
@@ -160,13 +163,16 @@ def tile_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_tile_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: tile rows that repeat an earlier identical row (all but one copy)."""
+    """Quarantine: tile rows that repeat an earlier identical row (all but one copy).
+
+    Repeats are found from the narrow columns, so only their rows are shuffled with all cells.
+    """
     tiles = read_table(spark, root, "risk_tiles")
     pos = [*SK, "row0", "col0", "landed_at"]
-    from pyspark.sql import Window
-
+    repeated = materialize(tiles.groupBy(*pos).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     w = Window.partitionBy(*pos).orderBy("source_key")
-    return tiles.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") > 1).drop("_copy")
+    copies = tiles.join(repeated, pos, "left_semi").withColumn("_copy", F.row_number().over(w))
+    return copies.filter(F.col("_copy") > 1).select(*tiles.columns)
 
 
 def absent_snapshots(spark: SparkSession, root: str) -> DataFrame:

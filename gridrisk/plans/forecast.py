@@ -53,18 +53,22 @@ class Forecast:
     def latest(self) -> DataFrame:
         return latest_tiles(self.tiles)
 
-    @cached_property
-    def _cells(self) -> DataFrame:
-        return materialize(tile_cells(self.latest).select(
-            *SK, "row", "col", F.col("value").cast("int").alias("raster_value")))
-
     def cells(self) -> DataFrame:
         """Valid cells of the latest deliveries: SK, row, col, raster_value.
 
-        Several zone-level reports (some joining cells to themselves) read
-        them, so they are kept once filled.
+        Cells are taken out of their tiles in the stage that uses them, and
+        filters on issue date and lead day reach the tile scan.
+        """
+        return tile_cells(self.latest).select(*SK, "row", "col", F.col("value").cast("int").alias("raster_value"))
+
+    @cached_property
+    def zone_levels(self) -> DataFrame:
+        """SK, zone_id, raster_value, area: how much of each zone each level covers.
+
+        Several reports read this table, which is far smaller than the cells.
         """
-        return self._cells
+        return materialize(self.with_coverage(self.cells()).groupBy(*SK, "zone_id", "raster_value").agg(
+            F.sum("area").alias("area")))
 
     @cached_property
     def labels(self) -> RegionLabels:
@@ -239,21 +243,14 @@ def overlap_weights(spark: SparkSession, root: str) -> DataFrame:
 def zone_level_cover(spark: SparkSession, root: str) -> DataFrame:
     """Percent of each zone's area under each risk level, per snapshot."""
     fc = forecast(spark, root)
-    cover = (
-        fc.with_coverage(fc.cells())
-        .groupBy(*SK, "zone_id", "raster_value")
-        .agg(F.sum("area").alias("area"))
-        .filter(F.col("area") >= MIN_OVERLAP_M2)
-    )
+    cover = fc.zone_levels.filter(F.col("area") >= MIN_OVERLAP_M2)
     return cover.join(fc.zone_areas, "zone_id").select(
         *SK, "zone_id", "raster_value", (F.lit(100.0) * F.col("area") / F.col("area_m2")).alias("cover_pct"))
 
 
 def _zone_level_share(fc: Forecast) -> DataFrame:
     """SK, zone_id, raster_value, share of the zone's area under that level."""
-    cover = fc.with_coverage(fc.cells()).groupBy(*SK, "zone_id", "raster_value").agg(
-        F.sum("area").alias("area"))
-    return cover.join(fc.zone_areas, "zone_id").select(
+    return fc.zone_levels.join(fc.zone_areas, "zone_id").select(
         *SK, "zone_id", "raster_value", (F.col("area") / F.col("area_m2")).alias("share"))
 
 

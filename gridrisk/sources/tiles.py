@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.session import materialize
+
 SK = ["issue_date", "lead_day"]
 TILE_POSITION = [*SK, "row0", "col0"]
 
@@ -19,15 +21,18 @@ TILE_POSITION = [*SK, "row0", "col0"]
 def latest_tiles(tiles: DataFrame) -> DataFrame:
     """Keep the latest delivery of every tile position.
 
-    The latest landing time per position comes from a narrow, map-side
-    combined aggregate; tiles are then kept by a semi-join on position and
-    landing time, and exact copies (same position and landing time) collapse
-    with a combinable de-duplication.  No step gathers all deliveries of a
-    position into one task, so a heavily re-delivered tile cannot skew it.
+    Positions delivered more than once are found from the narrow columns.
+    All other tiles pass straight through; only the few repeated ones are
+    shuffled with their cells, where exact copies (same position and landing
+    time) collapse with a combinable de-duplication.  The list of repeated
+    positions is written first, so that Spark knows its size when it chooses
+    the join.
     """
-    latest = tiles.groupBy(*TILE_POSITION).agg(F.max("landed_at").alias("landed_at"))
-    kept = tiles.join(latest, [*TILE_POSITION, "landed_at"], "left_semi")
-    return kept.dropDuplicates([*TILE_POSITION, "landed_at"])
+    repeated = materialize(tiles.groupBy(*TILE_POSITION).agg(
+        F.count(F.lit(1)).alias("n"), F.max("landed_at").alias("landed_at")).filter("n > 1").drop("n"))
+    once = tiles.join(repeated, TILE_POSITION, "left_anti")
+    newest = tiles.join(repeated, [*TILE_POSITION, "landed_at"], "left_semi").dropDuplicates(TILE_POSITION)
+    return once.unionByName(newest)
 
 
 def valid_value(value: Column, nodata: Column) -> Column:

@@ -34,6 +34,12 @@ def test_issue_date_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [" in plan and "issue_date" in plan.split("PushedFilters: [")[1].split("]")[0]
 
 
+def test_cells_of_tiles_delivered_once_are_not_shuffled(spark, sf0001):
+    once = _plan(Forecast(spark, sf0001, (dt.date(2024, 7, 5),)).latest).split("LeftAnti")[1].split("LeftSemi")[0]
+    tiles, repeated = once.split("BroadcastExchange")
+    assert "Exchange" not in tiles and "values" not in repeated.split("ReadSchema: ")[1].split("\n")[0]
+
+
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(fc_plans.cell_lonlat(spark, sf0001))
     schema = plan.split("ReadSchema: ")[1].split("\n")[0]
