@@ -4,11 +4,10 @@ Navigation bars, notices and templates repeat from page to page.  Each line is n
 hashed, the distinct documents that hold it are counted per host, lines above the limit are taken
 out, and a document left with too little of its own is rejected.
 
-Copies of a text must not make its lines look like a template.  Documents are therefore told apart,
-for each line, by a witness: the least hash among their other lines.  Exact copies share all
-witnesses and near copies most of them, while documents that have only the line in common do not.  A
-line is above the limit if it has more than ``max_documents`` witnesses, and at least half
-as many witnesses as documents.
+Exact copies of a text count as one document.  Edited copies of one text must not make its lines look
+like a template either.  Documents that hold hardly anything but repeated lines are therefore compared by the set
+of these lines: pages of a template hold the same set, and differ in the rest; copies edited here and there each
+lack other lines, and count as one document.
 
 All work is done by DataFrame functions.
 """
@@ -25,6 +24,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS = 20
 MIN_OWN_PERCENT = 30
+#: Percent of a document's lines, and of its words, above which it may be an edited copy.
+COPIED_PERCENT = 83
 
 
 def _let(value: Column, body) -> Column:
@@ -88,13 +89,24 @@ def normalised(line: Column) -> Column:
 
 
 def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """Hashes of the lines above the limit, from the written table of ``_measured``."""
-    least = F.slice(F.sort_array(F.array_distinct(F.col("lines.line"))), 1, 2)
-    seen = measured.select(least.alias("two"), F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
-    witness = F.when(F.get("two", F.lit(0)) == F.col("line"), F.get("two", F.lit(1))).otherwise(F.get("two", F.lit(0)))
-    each = seen.groupBy("line", witness.alias("witness")).agg(F.count("*").alias("documents"))
-    return each.groupBy("line").agg(F.count("*").alias("witnesses"), F.sum("documents").alias("documents")).filter(
-        (F.col("witnesses") > max_documents) & (2 * F.col("witnesses") >= F.col("documents"))).select("line")
+    """``row, line, words`` for each line above the limit in the written table of ``_measured``."""
+    each = measured.select("text_hash", F.explode(F.array_distinct(F.col("lines.line"))).alias("line")).distinct()
+    often = each.groupBy("line").count().filter(F.col("count") > max_documents).select("line")
+    lines = measured.select("row", "text_hash", "n_words", F.size("lines").alias("n_lines"), F.explode("lines").alias("l"))
+    held = materialize(lines.select("row", "text_hash", "n_words", "n_lines", "l.line", "l.words").join(often, "line"))
+    texts = held.groupBy("row", "text_hash", "n_words", "n_lines").agg(
+        F.count("*").alias("n_held"), F.sum("words").alias("held_words"), F.sort_array(F.collect_set("line")).alias("lines"))
+    copied = (100 * F.col("n_held") > COPIED_PERCENT * F.col("n_lines")) & (
+        100 * F.col("held_words") > COPIED_PERCENT * F.col("n_words"))
+    alike = texts.select("text_hash", F.when(copied, F.xxhash64("lines")).alias("same"), F.explode("lines").alias("line"))
+    sets = alike.distinct().groupBy("line", "same").agg(F.count("*").alias("documents"))
+    of_copies = F.when(F.col("same").isNotNull(), F.col("documents"))
+    counts = sets.groupBy("line").agg(F.sum("documents").alias("documents"), F.sum(of_copies).alias("copies"),
+                                      F.max(of_copies).alias("largest"))
+    # Edited here and there: no set of lines is that of a quarter of the copies.
+    edited = F.when(4 * F.col("largest") < F.col("copies"), F.col("copies") - 1).otherwise(0)
+    return held.select("row", "line", "words").join(
+        counts.filter(F.col("documents") - edited > max_documents).select("line"), "line")
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -112,8 +124,7 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     measured = materialize(_measured(docs, id_col, text_col, host_col).withColumn(
         "row", F.monotonically_increasing_id()))
-    lines = measured.select("row", F.explode("lines").alias("l")).select("row", "l.line", "l.words")
-    removed = lines.join(frequent_lines(measured, max_documents), "line").groupBy("row").agg(
+    removed = frequent_lines(measured, max_documents).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
     joined = measured.drop("lines").join(removed, "row", "left").drop("row")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -67,6 +67,23 @@ def test_template_lines_go_and_copies_stay(spark):
     assert all(left[i] == text[i] for i in left if i >= 200)
 
 
+def test_templates_of_any_size_go(spark):
+    """Sites made up for the test, each with a template of some lines around a few lines of its own on every page."""
+    rng = random.Random(7)
+    line = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    rows, sizes = [], [(2, 1), (3, 1), (5, 1), (10, 1), (10, 3)]
+    for site in range(100):
+        shared, own = sizes[site % len(sizes)]
+        template = [line(60 // shared) for _ in range(shared)]
+        rows += [(len(rows) + i, "\n".join([*template[1:], *(line(9 // own) for _ in range(own)), template[0]]), f"site{site}")
+                 for i in range(25)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = line_quality.line_quality(docs).collect()
+    assert len(got) == len(rows)
+    assert not any(r.kept or r.base_failed for r in got)
+    assert all(r.n_words - r.removed_words == 9 for r in got)
+
+
 def test_empty_repeated_and_null_rows(spark):
     schema = "doc_id long, text string, source string, n_chars long"
     assert line_quality.line_quality(spark.createDataFrame([], schema)).count() == 0
