@@ -5,6 +5,8 @@ vector is stored in the cell of its nearest codes and looks for neighbours in th
 the sum of both distances.  How many cells are visited is measured on the sample that the codebooks are
 fitted on: as many as find the target share of neighbours that lie just at the similarity limit.  All candidates
 are then compared exactly, in double precision.
+
+Equal vectors of a label are searched for once and count as often as they occur.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ FIT_ROWS = 10_000
 TARGET_RECALL = 0.99
 #: Vectors for each cell that the size of the grid aims at, and codes of a half at most.
 CELL_ROWS, MOST_CODES = 1000, 256
-#: Stored vectors of one cell compared in one task.
+#: Stored vectors of one cell, and vectors that search it, compared at a time.
 TASK_ROWS = 4000
 
 
@@ -106,10 +108,10 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     rows = materialize(vectors.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("vec_id"),
         F.when(sound, F.xxhash64(F.col(label_col))).alias("label"), F.when(sound, vector).alias("vector")))
-    usable = rows.filter(F.col("vector").isNotNull())
+    usable = materialize(rows.filter(F.col("vector").isNotNull()).groupBy("label", "vector").agg(
+        F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     sample = usable.orderBy(F.xxhash64("vec_id"), "row").limit(FIT_ROWS).select("vector").toPandas()["vector"].tolist()
     width = max({len(x) for x in sample}, key=[len(x) for x in sample].count, default=0)
-    alone = F.coalesce("component", "vec_id")
     if width < 2:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
@@ -120,45 +122,53 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
 
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = cells(_unit(batch.column(2)), index).tolist() if len(batch) else []
+            found = cells(_unit(batch.column(3)), index).tolist() if len(batch) else []
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
-                                             ["row", "label", "vector", "cells"])
+                                             ["row", "label", "copies", "vector", "cells"])
 
     kind = dict(rows.dtypes)["vector"]
-    placed = materialize(usable.select("row", "label", "vector").mapInArrow(
-        visited, f"row long, label long, vector {kind}, cells array<long>"))
-    # A cell with many vectors is stored in parts, and searches go to all of them.
-    stored = placed.select("row", "label", "vector", F.get("cells", F.lit(0)).alias("cell"))
-    parts = stored.groupBy("label", "cell").agg(F.ceil(F.count("*") / task_rows).cast("int").alias("parts"))
-    stored = stored.join(parts, ["label", "cell"]).withColumn("part", F.pmod(F.xxhash64("row"), "parts").cast("int"))
-    searches = placed.select("row", "label", "vector", F.explode("cells").alias("cell")).join(
-        parts, ["label", "cell"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    columns = ["label", "cell", "part", "row", "vector"]
-    both = stored.select(*columns, F.lit(True).alias("held")).unionAll(searches.select(*columns, F.lit(False)))
+    placed = materialize(usable.select("row", "label", "copies", "vector").mapInArrow(
+        visited, f"row long, label long, copies long, vector {kind}, cells array<long>"))
+    # A cell with many vectors is stored in parts, and what searches it comes in blocks: each part meets each block.
+    sizes = placed.select("label", F.posexplode("cells").alias("rank", "cell")).groupBy("label", "cell").agg(
+        F.ceil(F.count_if(F.col("rank") == 0) / task_rows).cast("int").alias("parts"),
+        F.ceil(F.count("*") / task_rows).cast("int").alias("blocks")).filter("parts > 0")
+    one = lambda n: F.pmod(F.xxhash64("row"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["label", "cell", "row", "copies", "vector"]
+    stored = placed.withColumn("cell", F.get("cells", F.lit(0))).select(*columns).join(sizes, ["label", "cell"]).select(
+        *columns, one("parts").alias("part"), every("blocks").alias("block"), F.lit(True).alias("held"))
+    searches = placed.withColumn("cell", F.explode("cells")).select(*columns).join(sizes, ["label", "cell"]).select(
+        *columns, every("parts").alias("part"), one("blocks").alias("block"), F.lit(False).alias("held"))
+    both = stored.unionAll(searches)
 
     def compared(task: pa.Table) -> pa.Table:
         task = task.combine_chunks()
         row, held = task["row"].to_numpy(), task["held"].to_numpy(zero_copy_only=False)
         unit = _unit(task["vector"].combine_chunks())
-        numbers, place = np.unique(row, return_inverse=True)
-        forest, links = Forest(len(numbers)), np.zeros(len(numbers), np.int64)
+        numbers, first, place = np.unique(row, return_index=True, return_inverse=True)
+        forest, links, copies = Forest(len(numbers)), np.zeros(len(numbers)), task["copies"].to_numpy()[first]
         here, there = np.flatnonzero(held), np.flatnonzero(~held)
         for start in range(0, len(there), 512):
             some = there[start:start + 512]
             # Each pair is compared where the later row looks for the earlier, so it counts once.
             a, b = np.nonzero((unit[some] @ unit[here].T >= threshold) & (row[some][:, None] > row[here]))
             a, b = place[some[a]], place[here[b]]
-            links += np.bincount(a, minlength=len(links)) + np.bincount(b, minlength=len(links))
+            links += np.bincount(a, copies[b], len(links)) + np.bincount(b, copies[a], len(links))
             forest.link(a, b)
         found = np.flatnonzero(links)
-        return pa.table({"row": numbers[found], "links": links[found], "root": numbers[forest.root[found]]})
+        return pa.table({"row": numbers[found], "links": links[found].astype(np.int64), "root": numbers[forest.root[found]]})
 
-    found = materialize(both.groupBy("label", "cell", "part").applyInArrow(compared, "row long, links long, root long"))
+    found = materialize(both.groupBy("label", "cell", "part", "block").applyInArrow(
+        compared, "row long, links long, root long"))
     links = found.groupBy("row").agg(F.sum("links").alias("links"))
     roots = connected_components(found.filter("row != root"), [], "row", "root").withColumnRenamed("node", "row")
-    members = materialize(rows.select("row", "vec_id").join(roots, "row"))
+    members = materialize(usable.join(links, "row", "left").join(roots, "row", "left").select(
+        "label", "vector", "vec_id", F.coalesce("root", "row").alias("root"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
     component = members.groupBy("root").agg(F.min("vec_id").alias("component"))
-    owned = members.join(component, "root").select("row", "component")
-    return rows.select("row", "vec_id").join(links, "row", "left").join(owned, "row", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), alone.alias("component_id"),
-        alone.eqNullSafe(F.col("vec_id")).alias("kept"))
+    owned = members.join(component, "root").select("label", "vector", "links", "component")
+    own = F.coalesce("component", "vec_id")
+    return rows.join(owned, ["label", "vector"], "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), own.alias("component_id"),
+        own.eqNullSafe(F.col("vec_id")).alias("kept"))

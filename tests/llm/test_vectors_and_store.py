@@ -51,6 +51,29 @@ def test_links_match_all_pairs(spark, task_rows, monkeypatch):
     assert all(got[1000 + i] == (0, 1000 + i) for i in range(6))
 
 
+def test_tasks_stay_small_for_common_vectors(spark, monkeypatch):
+    """Copies are compared once, and a crowded cell is searched in blocks."""
+    rng, most = np.random.default_rng(4), 60
+    crowd = (rng.normal(size=8) + rng.normal(size=(400, 8)) * 0.01).tolist()
+    rows = [(i, v) for i, v in enumerate(crowd + [crowd[7]] * 600)]
+    vectors = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    unit = vector_index._unit
+
+    def bounded(column):
+        assert len(column) < 4 * most, "too many vectors in one task"
+        return unit(column)
+
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", most)
+    try:
+        monkeypatch.setattr(vector_index, "_unit", bounded)
+        got = vector_index.near_vectors(vectors, task_rows=most).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 1000
+    assert {(r.n_links, r.component_id) for r in got} == {(999, 0)}
+    assert [r.vec_id for r in got if r.kept] == [0]
+
+
 def test_empty_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_index.near_vectors(none).count() == 0
