@@ -6,7 +6,8 @@ the sum of both distances.  How many cells are visited is measured on the sample
 fitted on: as many as find the target share of neighbours that lie just at the similarity limit.  All candidates
 are then compared exactly, in double precision.
 
-Equal vectors of a label are searched for once and count as often as they occur.
+Equal vectors of a label are searched for once and count as often as they occur.  Each length of vectors has an
+index of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +97,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
                  label_col: str = "label", recall: float = TARGET_RECALL, task_rows: int = TASK_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row.
 
-    Vectors with equal labels and a cosine of at least ``threshold`` are linked.  ``component_id`` is the least id that
-    links lead to, and ``kept`` marks the row that has it.  Rows without a label, and vectors that are null or zero, hold null or
-    non-finite values, or differ in length from the others of the sample, are linked with nothing.
+    Vectors with equal labels and lengths and a cosine of at least ``threshold`` are linked.  ``component_id`` is the least id that
+    links lead to, and ``kept`` marks the row that has it.  Rows without a label, and vectors that are null or zero, or hold null or
+    non-finite values, are linked with nothing.
     Repeated rows are linked like other equal vectors.
     """
     spark = vectors.sparkSession
@@ -105,28 +107,29 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93, id_col: str = "vec
     vector = F.col(vector_col)
     size = F.aggregate(vector, F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     sound = F.coalesce((size > 0) & (size < float("inf")) & F.col(label_col).isNotNull(), F.lit(False))  # a NaN is above infinity
+    kind = dict(vectors.dtypes)[vector_col]
+    # Vectors of one number differ in sign alone.
+    direction = F.when(F.size(vector) == 1, F.transform(vector, F.signum).cast(kind)).otherwise(vector)
     rows = materialize(vectors.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("vec_id"),
-        F.when(sound, F.xxhash64(F.col(label_col))).alias("label"), F.when(sound, vector).alias("vector")))
+        F.when(sound, F.xxhash64(F.col(label_col), F.size(vector))).alias("label"), F.when(sound, direction).alias("vector")))
     usable = materialize(rows.filter(F.col("vector").isNotNull()).groupBy("label", "vector").agg(
         F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    sample = usable.orderBy(F.xxhash64("vec_id"), "row").limit(FIT_ROWS).select("vector").toPandas()["vector"].tolist()
-    width = max({len(x) for x in sample}, key=[len(x) for x in sample].count, default=0)
-    if width < 2:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    usable = usable.filter(F.size("vector") == width)
-    fitted = np.array([x for x in sample if len(x) == width], np.float64)
-    codes = min(MOST_CODES, math.ceil(math.sqrt(usable.count() / CELL_ROWS)))
-    index = fit_index(fitted / np.linalg.norm(fitted, axis=1)[:, None], codes, threshold, recall)
+    indexes = {}
+    for width, count in usable.groupBy(F.size("vector")).count().collect():
+        sample = usable.filter(F.size("vector") == width).orderBy(F.xxhash64("vec_id"), "row").limit(FIT_ROWS)
+        fitted = np.array(sample.select("vector").toPandas()["vector"].tolist(), np.float64)
+        codes = min(MOST_CODES, math.ceil(math.sqrt(count / CELL_ROWS)))
+        indexes[width] = fit_index(fitted / np.linalg.norm(fitted, axis=1)[:, None], codes, threshold, recall)
 
     def visited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = cells(_unit(batch.column(3)), index).tolist() if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))],
-                                             ["row", "label", "copies", "vector", "cells"])
+            widths = pc.list_value_length(batch.column(3)).to_numpy(zero_copy_only=False)
+            for width in np.unique(widths).tolist():
+                some = batch.filter(pa.array(widths == width))
+                found = pa.array(cells(_unit(some.column(3)), indexes[width]).tolist(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*some.columns, found], ["row", "label", "copies", "vector", "cells"])
 
-    kind = dict(rows.dtypes)["vector"]
     placed = materialize(usable.select("row", "label", "copies", "vector").mapInArrow(
         visited, f"row long, label long, copies long, vector {kind}, cells array<long>"))
     # A cell with many vectors is stored in parts, and what searches it comes in blocks: each part meets each block.

@@ -74,6 +74,16 @@ def test_tasks_stay_small_for_common_vectors(spark, monkeypatch):
     assert [r.vec_id for r in got if r.kept] == [0]
 
 
+def test_every_length_is_linked(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(30)] + [(50, [1.0, 2.0, 3.0]), (51, [1.0, 2.0, 3.1]), (52, [3.0, -1.0, 0.0])]
+    rows += [(60, [2.0]), (61, [0.5]), (62, [-3.0]), (63, [-1.0]), (64, [7.0]), (65, [0.0])]
+    vectors = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_index.near_vectors(vectors).collect()}
+    assert [got[i] for i in (50, 51, 52)] == [(1, 50), (1, 50), (0, 52)]
+    assert [got[i] for i in range(60, 66)] == [(2, 60), (2, 60), (1, 62), (1, 62), (2, 60), (0, 65)]
+
+
 def test_empty_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vector_index.near_vectors(none).count() == 0
