@@ -175,6 +175,13 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3, id_c
     Repeated rows stay as they are; a null id is kept and never becomes a
     component's id unless all its documents lack one.  An empty table gives an empty result.
     """
+    return _grouped(docs, width, max_distance, id_col, text_col, subtree_rows).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", "text_hash")
+
+
+def _grouped(docs: DataFrame, width: int, max_distance: int, id_col: str, text_col: str, subtree_rows: int,
+             *more: str) -> DataFrame:
+    """``doc_id, text_hash, fp, component_id`` of each document; ``more`` may name ``root``, a fingerprint for each component."""
     hashed = materialize(fingerprints(docs, width, id_col, text_col))
     distinct = materialize(hashed.groupBy("fp").agg(F.min("doc_id").alias("least")))
     roots = connected_components(trie_links(distinct, max_distance, subtree_rows), [], "a", "b")
@@ -185,22 +192,21 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3, id_c
     component = least.join(centres, "root").select("root", F.least("least", "other").alias("component"))
     # Only fingerprints with a link need the component table; the others' own documents suffice.
     classes = materialize(placed.join(component, "root", "left").select(
-        "fp", F.coalesce("component", "least").alias("component_id")))
+        "fp", F.coalesce("component", "least").alias("component_id"), *more))
     discard(distinct)
-    return hashed.join(classes, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id",
-        "text_hash")
+    return hashed.join(classes, "fp")
 
 
 def without_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """``docs`` with only the least id of each component; columns stay as they are.
+    """``docs`` with only one document of each component; columns stay as they are.
 
-    Of repeated rows one stays.  Documents without an id are kept unless linked to one that has an id.
+    The least id stays, and among equal ids, or where no document has one, the least text hash.
+    Of repeated rows one stays.
     """
-    found = near_duplicates(docs, width, max_distance, id_col, text_col)
+    found = _grouped(docs, width, max_distance, id_col, text_col, SUBTREE_ROWS, "root")
     first = materialize(found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash")).count())
+        "root", F.col("doc_id").alias("_kept_id")).agg(F.min("text_hash").alias("_kept_hash"), F.count("*").alias("count")))
     keyed = docs.withColumn("_own_hash", F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit(""))))
     same = F.col(id_col).cast("long").eqNullSafe(F.col("_kept_id")) & (F.col("_own_hash") == F.col("_kept_hash"))
     kept = keyed.join(first.filter("count = 1"), same, "left_semi")
