@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.llm import (license_scan, line_quality, mixing, packing, pseudonyms, rendezvous, simhash, token_store,
-                          toxicity, vector_index)
+from gridrisk.llm import (license_scan, line_quality, mixing, packing, pseudonyms, rendezvous, repeated_spans, simhash,
+                          token_links, token_store, toxicity, vector_index)
 from gridrisk.llm.tokens import read_spec
 from gridrisk.session import scratch_path
 
@@ -98,3 +98,16 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of each document in training sequences of 4096 tokens."""
     return packing.packed(table(spark, root, "documents"), read_spec())
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    found = token_links.alignments(table(spark, root, "documents"), *token_links.read_vocabularies())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat an earlier one, and a digest of the text without them."""
+    found = repeated_spans.without_repeats(table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
