@@ -12,6 +12,7 @@ more than the ends of all vocabulary entries, and their table fits every task.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -19,13 +20,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.session import materialize, ship_package
 
 #: Bytes of text aligned at a time.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
+#: How a text is cut before its parts are encoded by the byte-level vocabulary.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Rows(NamedTuple):
@@ -94,33 +98,31 @@ class Encoders:
     """A byte-level vocabulary (a tokenizer file's text) and a piece vocabulary (a model's bytes)."""
 
     def __init__(self, spec: str, model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_str(spec)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
+        rules = json.loads(spec)
         # Printable Latin-1 characters stand for their own byte, and those from 256 on for the others in turn.
         plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         others = sorted({*range(256)} - {*plain})
-        byte_of = {x: x for x in plain} | {256 + k: x for k, x in enumerate(others)}
-        entries = sorted(self.a.get_vocab().items(), key=lambda e: e[1])
-        assert [i for _, i in entries] == list(range(len(entries)))
+        byte_of = {chr(x): x for x in plain} | {chr(256 + k): x for k, x in enumerate(others)}
+        special = {t["content"] for t in rules["added_tokens"]}
+        entries = {i: t.encode() if t in special else bytes(map(byte_of.__getitem__, t)) for t, i in rules["model"]["vocab"].items()}
+        ranks = {t: i for i, t in entries.items() if t.decode(errors="replace") not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes = Vocabularies(
-            [bytes(byte_of[ord(c)] for c in t) if all(ord(c) in byte_of for c in t) else t.encode() for t, _ in entries],
+            [entries.get(i, b"") for i in range(max(entries) + 1)],
             [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-        """Both id lists of each text after a space; both empty if either does not give back its bytes."""
-        spaced = [" " + t for t in texts]
-        for text, a, b in zip(spaced, self.a.encode_batch(spaced, add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1), strict=True):
-            a, whole = a.ids, text.encode()
-            same = len(whole) > 1 and all(
-                b"".join(map(table.__getitem__, ids)) == whole for table, ids in zip(self.bytes, (a, b), strict=True))
-            yield (a, b) if same else ([], [])
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """Both lists of ids (little-endian, 32 bits) of a text after a space; both empty if either does not give back its bytes."""
+        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text, num_threads=1)
+        whole = (" " + text).encode()
+        if not text or self.a.decode_bytes(a) != whole or b"".join(map(self.bytes.b.__getitem__, b)) != whole:
+            return b"", b""
+        return np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -137,16 +139,16 @@ def read_vocabularies(folder: str | None = None) -> tuple[str, bytes]:
         return spec.read(), model.read()
 
 
-def _parts(sizes: list[int], most: int) -> Iterator[slice]:
-    """Cut a list into parts of at most so many bytes, or of a single item."""
+def _parts(column: pa.Array, most: int) -> Iterator[slice]:
+    """Cut a column into parts of at most so many bytes, or of a single item."""
     start = total = 0
-    for k, size in enumerate(sizes):
+    for k, size in enumerate(pc.fill_null(pc.binary_length(column), 0).to_pylist()):
         if total and total + size > most:
             yield slice(start, k)
             start, total = k, 0
         total += size
-    if start < len(sizes):
-        yield slice(start, len(sizes))
+    if start < len(column):
+        yield slice(start, len(column))
 
 
 def encoded(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -162,11 +164,10 @@ def encoded(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc_id", te
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = encoders(*files.value)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for part in _parts([len(t) for t in texts], at_once):
-                a, b = zip(*both.encode(texts[part]), strict=True)
-                packed = [pa.array([np.array(ids, "<u4").tobytes() for ids in side], pa.binary()) for side in (a, b)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[part], *packed], ["doc_id", "a", "b"])
+            for part in _parts(batch.column(1), at_once):
+                a, b = zip(*(both.encode(t.as_py() or "") for t in batch.column(1)[part]), strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[part], pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["doc_id", "a", "b"])
 
     kind = dict(docs.dtypes)[id_col]
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
@@ -176,10 +177,10 @@ def encoded(docs: DataFrame, spec: str, model: bytes, id_col: str = "doc_id", te
 def _aligned(batches: Iterator[pa.RecordBatch], a_sizes: np.ndarray, b_sizes: np.ndarray, at_once: int) -> Iterator[tuple]:
     """Parts of encoded rows: the rows, their token ids end to end, how many each row has, and the pairs that end together."""
     for batch in batches:
-        columns = [batch.column(k).to_pylist() for k in (1, 2)]
-        for part in _parts([len(x) for x in columns[0]], at_once):
-            a, b = (np.frombuffer(b"".join(c[part]), "<u4") for c in columns)
-            counts = [np.array([len(x) // 4 for x in c[part]]) for c in columns]
+        for part in _parts(batch.column(1), at_once):
+            columns = [batch.column(k)[part] for k in (1, 2)]
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), "<u4") for c in columns)
+            counts = [pc.binary_length(c).to_numpy().astype(np.int64) // 4 for c in columns]
             # Both lists of a row cover the same bytes, so no link leads from one row to another.
             yield batch.slice(part.start, part.stop - part.start), a, b, *counts, joint_ends(a_sizes[a], b_sizes[b])
 
