@@ -2,12 +2,11 @@
 
 Navigation bars, notices and templates repeat from page to page.  Each line is normalised and
 hashed, the distinct documents that hold it are counted per host, lines above the limit are taken
-out, and a document left with too little of its own is rejected.
+out, and a document left with too little of its own is rejected.  Exact copies of a text count as one document;
+edited copies count as documents of their own, so many of them make their common lines frequent.
 
-Exact copies of a text count as one document.  Edited copies of one text must not make its lines look
-like a template either.  Documents that hold hardly anything but repeated lines are therefore compared by the set
-of these lines: pages of a template hold the same set, and differ in the rest; copies edited here and there each
-lack other lines, and count as one document.
+A line is above the limit if more than ``max_documents`` documents of its host hold it, and more than ``max_percent`` of all
+the host's documents: headings and quotations that recur on a large host are no template.
 
 All work is done by DataFrame functions.
 """
@@ -23,9 +22,8 @@ SPACE = r"[\x20\x09-\x0D]+"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_DOCUMENTS = 20
+MAX_PERCENT = 5
 MIN_OWN_PERCENT = 30
-#: Percent of a document's lines, and of its words, above which it may be an edited copy.
-COPIED_PERCENT = 83
 
 
 def _let(value: Column, body) -> Column:
@@ -72,7 +70,7 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Dat
                        F.col(host_col).cast("string").alias("host"), text.alias("text"), words_of(text).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     kinds = base.withColumn("lines", lines).select(
-        "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "text_hash", F.xxhash64("host").alias("site"), F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -88,29 +86,23 @@ def normalised(line: Column) -> Column:
     return F.when(letters == "", line).otherwise(letters)
 
 
-def frequent_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """``row, line, words`` for each line above the limit in the written table of ``_measured``."""
-    each = measured.select("text_hash", F.explode(F.array_distinct(F.col("lines.line"))).alias("line")).distinct()
-    often = each.groupBy("line").count().filter(F.col("count") > max_documents).select("line")
-    lines = measured.select("row", "text_hash", "n_words", F.size("lines").alias("n_lines"), F.explode("lines").alias("l"))
-    held = materialize(lines.select("row", "text_hash", "n_words", "n_lines", "l.line", "l.words").join(often, "line"))
-    texts = held.groupBy("row", "text_hash", "n_words", "n_lines").agg(
-        F.count("*").alias("n_held"), F.sum("words").alias("held_words"), F.sort_array(F.collect_set("line")).alias("lines"))
-    copied = (100 * F.col("n_held") > COPIED_PERCENT * F.col("n_lines")) & (
-        100 * F.col("held_words") > COPIED_PERCENT * F.col("n_words"))
-    alike = texts.select("text_hash", F.when(copied, F.xxhash64("lines")).alias("same"), F.explode("lines").alias("line"))
-    sets = alike.distinct().groupBy("line", "same").agg(F.count("*").alias("documents"))
-    of_copies = F.when(F.col("same").isNotNull(), F.col("documents"))
-    counts = sets.groupBy("line").agg(F.sum("documents").alias("documents"), F.sum(of_copies).alias("copies"),
-                                      F.max(of_copies).alias("largest"))
-    # Edited here and there: no set of lines is that of a quarter of the copies.
-    edited = F.when(4 * F.col("largest") < F.col("copies"), F.col("copies") - 1).otherwise(0)
-    return held.select("row", "line", "words").join(
-        counts.filter(F.col("documents") - edited > max_documents).select("line"), "line")
+def frequent_lines(measured: DataFrame, max_documents: int, max_percent: float) -> DataFrame:
+    """``row, line, words`` for each line above the limit in the written table of ``_measured``.
+
+    The list of frequent lines is written first: where it is short, Spark sends it to all tasks, and no
+    row is moved for a line that many rows hold.
+    """
+    each = measured.select("site", "text_hash", F.explode(F.array_distinct(F.col("lines.line"))).alias("line")).distinct()
+    often = each.groupBy("line").agg(F.count("*").alias("holders"), F.min("site").alias("site")).filter(F.col("holders") > max_documents)
+    sites = measured.select("site", "text_hash").distinct().groupBy("site").agg(F.count("*").alias("documents"))
+    often = materialize(often.join(sites, "site").filter(
+        100 * F.col("holders") > max_percent * F.col("documents")).select("line"))
+    return measured.select("row", F.explode("lines").alias("l")).select("row", "l.*").join(often, "line")
 
 
 def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                 max_documents: int = MAX_DOCUMENTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
+                 max_documents: int = MAX_DOCUMENTS, min_own_percent: int = MIN_OWN_PERCENT,
+                 max_percent: float = MAX_PERCENT) -> DataFrame:
     """One row per row of ``docs`` with its statistics and verdict.
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` describe the text.
@@ -120,13 +112,13 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ``text_hash`` tells rows with one id apart.
 
     A null text counts as empty and fails.  Rows without a host form one host.  Repeated
-    rows get a row each, with the same verdict.
+    rows get a row each, with the same verdict.  Texts are measured whole, however long; an empty table gives an empty result.
     """
     measured = materialize(_measured(docs, id_col, text_col, host_col).withColumn(
         "row", F.monotonically_increasing_id()))
-    removed = frequent_lines(measured, max_documents).groupBy("row").agg(
+    removed = frequent_lines(measured, max_documents, max_percent).groupBy("row").agg(
         F.sum("words").alias("removed_words"), F.collect_set("line").alias("removed_lines"))
-    joined = measured.drop("lines").join(removed, "row", "left").drop("row")
+    joined = measured.drop("lines", "site").join(removed, "row", "left").drop("row")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return joined.withColumn("removed_words", F.col("n_words") - own).withColumn("base_failed", failed).withColumn(
@@ -134,9 +126,10 @@ def line_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-              max_documents: int = MAX_DOCUMENTS, min_own_percent: int = MIN_OWN_PERCENT) -> DataFrame:
+              max_documents: int = MAX_DOCUMENTS, min_own_percent: int = MIN_OWN_PERCENT,
+              max_percent: float = MAX_PERCENT) -> DataFrame:
     """``docs`` without rejected documents and without lines above the limit; columns stay as they are."""
-    verdicts = line_quality(docs, id_col, text_col, host_col, max_documents, min_own_percent)
+    verdicts = line_quality(docs, id_col, text_col, host_col, max_documents, min_own_percent, max_percent)
     marks = verdicts.filter(~F.col("kept") | F.col("removed_lines").isNotNull()).select(
         F.col("doc_id").alias("_mark_id"), F.col("text_hash").alias("_mark_hash"), F.xxhash64("doc_id").alias("_x"),
         F.col("kept").alias("_mark_kept"), F.col("removed_lines").alias("_mark_lines")).drop("_x")
