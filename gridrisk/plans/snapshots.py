@@ -43,7 +43,7 @@ def overlap_rows(fc: Forecast) -> DataFrame:
 def snapshot_rows(fc: Forecast) -> DataFrame:
     """Every region of every snapshot in ``fc`` with its weighted and dominant attributes."""
     ov = overlap_rows(fc)
-    order = [-F.round("area", 0), F.col("zone_id"), F.col("STATE")]
+    order = [-F.round("area", 0), F.col("zone_id"), F.col("STATE"), F.col("GEOID10")]
     attrs = ov.groupBy(*SK, "region_id").agg(
         *weighted_mean_aggs(ov, WEIGHTED),
         dominant_value_agg(["STATEFP10", "STATE", "STATE_ABV", "GEOID10", "zone_id"], order),
@@ -80,17 +80,6 @@ def snapshots_for(spark: SparkSession, root: str, issue_date: dt.date, lead_day:
     return snapshot_rows(forecast(spark, root, (issue_date,), None if lead_day is None else (lead_day,)))
 
 
-def nightly_snapshot_build(spark: SparkSession, root: str, issue_date: dt.date | str | None = None) -> DataFrame:
-    """Regions of one issue date's seven lead days with area-weighted zone indicators.
-
-    Defaults to the newest issue date in the landed tiles.
-    """
-    d = issue_date or latest_issue_date(spark, root)
-    if isinstance(d, str):
-        d = dt.date.fromisoformat(d)
-    return snapshots_for(spark, root, d)
-
-
 _SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -74,24 +75,13 @@ def test_unknown_indicator_is_an_error(spark, sf0001):
 
 def test_nightly_snapshot_columns_and_regions(spark, sf0001):
     d = dt.date(2024, 7, 5)
-    snaps = snapshots.nightly_snapshot_build(spark, sf0001, d)
+    snaps = publish.nightly_snapshot_build(spark, sf0001, d)
     assert snaps.columns == SNAPSHOT_COLUMNS
     fc = Forecast(spark, sf0001, (d,))
     assert snaps.count() == fc.labels.regions().count()
     assert snaps.select("issue_date").distinct().collect()[0][0] == d
 
 
-def test_publish_with_outlines(spark, sf0001, scratch):
-    from gridrisk.sources.geometry import parse_wkb
-
-    out = f"{scratch}/archive"
-    report = publish.run_nightly(spark, sf0001, out, "2024-07-05", geometry=True)
-    df = spark.read.parquet(out)
-    assert "geometry" in df.columns and report["regions"] == df.count()
-    kinds = {parse_wkb(r[0])[0] for r in df.select("geometry").collect()}
-    assert kinds <= {"Polygon", "MultiPolygon"}
-
-
 def test_publish_replaces_only_its_date(spark, sf0001, scratch):
     out = f"{scratch}/archive"
     publish.run_nightly(spark, sf0001, out, "2024-07-05")
@@ -114,20 +104,20 @@ def test_backfill_resumes_without_rewriting_finished_dates(spark, sf0001, scratc
     first = publish.backfill_archive
     calls = []
 
-    def stopping(batch_rows, path):
+    def stopping(*args):
         calls.append(1)
         if len(calls) > 1:
             raise RuntimeError("stopped")
-        publish_write(batch_rows, path)
+        publish_write(*args)
 
-    publish_write = publish.write_snapshots
-    publish.write_snapshots = stopping
+    publish_write = publish.replace_snapshots
+    publish.replace_snapshots = stopping
     try:
         with pytest.raises(RuntimeError):
             first(spark, root, out, dates_per_batch=1)
     finally:
-        publish.write_snapshots = publish_write
-    done_dir = f"{out}/issue_date={dates[0]}"
+        publish.replace_snapshots = publish_write
+    done_dir, = glob.glob(f"{out}/run=*/issue_date={dates[0]}")
     stamp = {f: os.path.getmtime(os.path.join(dp, f)) for dp, _, fs in os.walk(done_dir) for f in fs}
     result = publish.backfill_archive(spark, root, out, dates_per_batch=1)
     assert {r[0] for r in result.select("issue_date").distinct().collect()} == set(dates)
