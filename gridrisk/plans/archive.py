@@ -17,7 +17,8 @@ from gridrisk.functions.archive import (
     snapshot_key,
     valid_date,
 )
-from gridrisk.session import materialize
+from gridrisk.operators.asof import last_known
+from gridrisk.session import materialize, scratch_path
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.tiles import SK
 
@@ -58,22 +59,16 @@ def available_snapshots(spark: SparkSession, root: str) -> DataFrame:
     ).filter(F.col("issue_date").isNotNull()).distinct()
 
 
-def snapshot_asof(spark: SparkSession, root: str, start: str = "2024-06-20", end: str = "2024-08-05") -> DataFrame:
-    """Resolve requested (date, lead day) to the archived snapshot, else the day before's."""
-    req = date_requests(spark, start, end, with_lead_days=True)
-    have = available_snapshots(spark, root)
-    same = have.select(F.col("issue_date").alias("requested_date"), "lead_day",
-                       F.lit(True).alias("_same"))
-    prev = have.select(F.date_add("issue_date", 1).alias("requested_date"), "lead_day",
-                       F.lit(True).alias("_prev"))
-    j = req.join(same, ["requested_date", "lead_day"], "left").join(prev, ["requested_date", "lead_day"], "left")
-    resolved = F.when(F.col("_same"), F.col("requested_date")).when(
-        F.col("_prev"), F.date_sub("requested_date", 1))
-    return j.select(
+def snapshot_asof(spark: SparkSession, root: str, start: str = "2024-06-20", end: str = "2024-08-05",
+                  lookback: int = 1) -> DataFrame:
+    """Resolve requested (date, lead day) to the newest archived snapshot at most ``lookback`` days older."""
+    found = last_known(date_requests(spark, start, end, with_lead_days=True), available_snapshots(spark, root),
+                       ["lead_day"], "requested_date", "issue_date", lookback)
+    resolved = F.col("issue_date")
+    return found.select(
         "requested_date", "lead_day", resolved.alias("resolved_issue_date"),
         valid_date(resolved, F.col("lead_day")).alias("valid_date"),
-        (F.col("_same").isNull() & F.col("_prev").isNotNull()).alias("fallback"),
-    )
+        F.coalesce(resolved < F.col("requested_date"), F.lit(False)).alias("fallback"))
 
 
 def available_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +125,14 @@ def issue_date_from_clock(spark: SparkSession, root: str) -> DataFrame:
         F.max((F.col("issue_date") == F.col("ny_date")).cast("int")).cast("boolean").alias("matches"))
 
 
-def tile_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+def tile_delivery_audit(spark: SparkSession, root: str, quarantine: str | None = None, absent: str | None = None) -> DataFrame:
+    """Audit the deliveries; write repeated rows and the list of absent snapshots (to fresh folders unless given)."""
+    repeated_tile_rows(spark, root).write.mode("overwrite").parquet(quarantine or scratch_path(spark))
+    absent_snapshots(spark, root).write.mode("overwrite").parquet(absent or scratch_path(spark))
+    return delivery_counts(spark, root)
+
+
+def delivery_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per issue date and lead day: tiles landed, positions, repeats, corrections, late, missing."""
     tiles = read_table(spark, root, "risk_tiles")
     pos = [*SK, "row0", "col0"]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridrisk.functions.keys import zone_key_from_number
 from gridrisk.plans.snapshots import MODES, WEIGHTED
+from gridrisk.session import scratch_path
 from gridrisk.sources.tables import ZONE_INDICATORS, read_table
 
 # Placeholder text the dictionary uses for a missing value.
@@ -97,15 +98,19 @@ def land_indicator_sheet(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
     return landed, sheet.filter(~ok | F.col("ZCTA").isNull())
 
 
-def indicator_sheet_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The indicator sheet as a typed table keyed by zone code and state."""
-    landed, _ = land_indicator_sheet(read_table(spark, root, "zone_indicators"))
-    return landed
+def land_sheet_job(spark: SparkSession, root: str, out: str, quarantine: str) -> dict[str, int]:
+    """Write the landed sheet (no index column) and its quarantine; return row counts, taken while writing."""
+    counts = {}
+    for name, rows, path in zip(("landed", "rejected"), land_indicator_sheet(read_table(spark, root, "zone_indicators")),
+                                (out, quarantine), strict=True):
+        seen = Observation()
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts[name] = seen.get["rows"]
+    return counts
 
 
-def land_indicator_sheet_job(spark: SparkSession, root: str, out: str, quarantine: str) -> dict[str, int]:
-    """Write the landed sheet (no index column) and its quarantine; return row counts."""
-    landed, rejected = land_indicator_sheet(read_table(spark, root, "zone_indicators"))
-    landed.write.mode("overwrite").parquet(out)
-    rejected.write.mode("overwrite").parquet(quarantine)
-    return {"landed": spark.read.parquet(out).count(), "rejected": spark.read.parquet(quarantine).count()}
+def indicator_sheet_landing(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Land the indicator sheet (in fresh folders unless given) and read back the table keyed by zone code and state."""
+    out, quarantine = out or scratch_path(spark), quarantine or scratch_path(spark)
+    land_sheet_job(spark, root, out, quarantine)
+    return spark.read.parquet(out)

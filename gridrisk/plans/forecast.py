@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.keys import zone_key_from_number
@@ -79,6 +79,11 @@ class Forecast:
         """Vertices of zones with valid Polygon/MultiPolygon geometry, keyed by zone_id."""
         return _zones(self.spark, self.root).vertices
 
+    @property
+    def zones_checked(self) -> dict[str, int]:
+        """``rows`` of the zone table, and those ``rejected`` for their geometry, counted while it was read."""
+        return _zones(self.spark, self.root).checked
+
     @property
     def zone_areas(self) -> DataFrame:
         return _zones(self.spark, self.root).areas
@@ -132,10 +137,12 @@ class _Zones:
 
     def __init__(self, spark: SparkSession, root: str):
         z = read_table(spark, root, "zone_shapes").select(F.col("ZCTA5CE20").alias("zone_id"), "geometry", "srid")
-        v = vertices(z, ["zone_id", "srid"])
+        seen = Observation()
+        v = vertices(z, ["zone_id", "srid"], seen=seen)
         lon, lat = to_lonlat(F.col("lon"), F.col("lat"), F.col("srid"))
         self.vertices = v.select("zone_id", "part", "ring", "point", lon.alias("lon"), lat.alias("lat")).persist()
-        self.vertex_count = self.vertices.count()
+        self.vertices.count()
+        self.checked: dict[str, int] = seen.get
         self.areas = ring_areas(self.vertices, "zone_id").persist()
         self._coverage: dict[tuple, DataFrame] = {}
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_aggs
 from gridrisk.operators.thresholds import approx_percentile_threshold, percentile_threshold, present
 from gridrisk.plans.forecast import Forecast, forecast, labelled_forecast
-from gridrisk.session import materialize
+from gridrisk.session import materialize, scratch_path
 from gridrisk.sources.tables import read_table, session_key
 from gridrisk.sources.tiles import SK
 
@@ -297,6 +297,8 @@ def snapshot_features(spark: SparkSession, root: str, issue_date: dt.date | str
     if isinstance(d, str):
         d = dt.date.fromisoformat(d)
     fc = forecast(spark, root, (d,), (lead_day,))
+    if fc.tiles.isEmpty():
+        return spark.createDataFrame([], "issue_date date, lead_day int, region_id long, feature string")
     snaps = snapshot_rows(fc)
     cells = fc.labels.labelled_cells()
     shapes = region_outlines(cells, fc.transform).select(*SK, "region_id", "geojson")
@@ -307,11 +309,23 @@ def snapshot_features(spark: SparkSession, root: str, issue_date: dt.date | str
 
 
 def export_geojson(features: DataFrame, path: str) -> bool:
-    """Write feature lines as text files at ``path``; an empty export writes nothing.
+    """Write feature lines as text files at ``path``, in a folder for each snapshot; an empty export writes nothing.
 
     Returns whether anything was written.
     """
     if features.isEmpty():
         return False
-    features.select("feature").write.mode("overwrite").text(path)
+    features.select(*SK, F.col("feature").alias("value")).write.mode("overwrite").partitionBy(*SK).text(path)
     return True
+
+
+def snapshot_geojson_export(spark: SparkSession, root: str, issue_date: dt.date | str | None = None, lead_day: int = 1,
+                            path: str | None = None) -> DataFrame:
+    """Export one snapshot as GeoJSON text (in a fresh folder unless given) and read its features back."""
+    path = path or scratch_path(spark)
+    features = materialize(snapshot_features(spark, root, issue_date, lead_day))
+    if not export_geojson(features, path):
+        return features
+    text = spark.read.schema("value string, issue_date date, lead_day int").text(path)
+    return text.select(*SK, F.get_json_object("value", "$.properties.region_id").cast("long").alias("region_id"),
+                       F.col("value").alias("feature"))

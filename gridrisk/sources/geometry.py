@@ -13,7 +13,7 @@ import struct
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,15 +217,18 @@ def all_vertices(df: DataFrame, keys: list[str], geometry: str = "geometry") ->
     return v.filter(finite)
 
 
-def vertices(df: DataFrame, keys: list[str], geometry: str = "geometry") -> DataFrame:
+def vertices(df: DataFrame, keys: list[str], geometry: str = "geometry", seen: Observation | None = None) -> DataFrame:
     """One row per stored vertex of polygonal geometry: keys, part, ring, point, lon, lat.
 
     Null, malformed and non-polygon geometry yields no rows; points with
-    non-finite coordinates are skipped.
+    non-finite coordinates are skipped.  ``seen`` gets the number of ``rows`` and of ``rejected`` ones while a job runs.
     """
     # Only polygonal kinds carry vertex arrays, so others yield no rows; not
     # filtering on the kind keeps the decoder to one evaluation per row.
     d = decoded(df.select(*keys, geometry), geometry)
+    if seen is not None:
+        polygonal = F.coalesce(F.col("g.kind").isin("Polygon", "MultiPolygon"), F.lit(False))
+        d = d.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(~polygonal).alias("rejected"))
     v = d.select(*keys, F.inline_outer(F.arrays_zip("g.part", "g.ring", "g.point", "g.x", "g.y")))
     v = v.filter(F.col("x").isNotNull())
     v = v.select(*keys, "part", "ring", "point", F.col("x").alias("lon"), F.col("y").alias("lat"))
