@@ -10,6 +10,10 @@ import re
 from typing import NamedTuple
 
 
+#: Label of licences that no rule names.
+OTHER = "other"
+
+
 class Rule(NamedTuple):
     label: str
     confidence: float
@@ -179,6 +183,5 @@ def rules() -> list[Rule]:
     found += [_rule("cc0", 0.9, "cc0", r"cc0(?: 1 0)?(?: universal)?"),
               _rule("cc0", 0.9, "creativecommons zero", "creativecommons org publicdomain zero")]
     found += [_rule(label, 0.8, keywords, pattern) for label, keywords, pattern in _lines(NAMES)]
-    found.append(_rule("other", 0.5, "licensed under", r"licensed under (?:the )?(?:\w+ ){1,5}licen[sc]e"))
-    found.append(_rule("other", 0.4, "rights reserved", "all rights reserved"))
+    found.append(_rule(OTHER, 0.5, "licensed under", r"licensed under (?:the )?(?:\w+ ){1,5}licen[sc]e"))
     return found

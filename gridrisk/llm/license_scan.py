@@ -7,7 +7,7 @@ license version 2 0" says nothing new.
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.license_rules import Rule, rules
+from gridrisk.llm.license_rules import OTHER, Rule, rules
 from gridrisk.session import ship_package
 
 #: Phrases that name a licence wherever their words stand together.
@@ -40,6 +40,8 @@ def detections(text: bytes, present: frozenset[bytes]) -> list[tuple[int, int, R
         if rule.keywords <= present:
             new = [(m.start(), m.end(), rule) for m in rule.pattern.finditer(text)]
             new = [x for x in new if not (k := bisect_right(starts, x[0])) or furthest[k - 1] < x[1]]
+            if rule.label == OTHER:  # says nothing where a named licence stands
+                new = [x for x in new if not (k := bisect_left(starts, x[1])) or furthest[k - 1] <= x[0]]
             if new:
                 kept = sorted(kept + new, key=lambda x: x[:2])
                 starts, furthest = [x[0] for x in kept], list(accumulate((x[1] for x in kept), max))

@@ -98,15 +98,17 @@ def mixed_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-          target_entropy: float = TARGET_ENTROPY, max_epochs: float = MAX_EPOCHS) -> DataFrame:
-    """``docs`` with each row repeated as often as the mixture reads it; columns stay as they are."""
-    order = mixed_order(docs, id_col, text_col, source_col, target_entropy, max_epochs)
-    more = order.filter("epoch > 0").groupBy(
-        F.col("doc_id").alias("_more_id"), F.col("text_hash").alias("_more_hash"), F.col("source").alias("_more_source")
-    ).agg(F.max("epoch").alias("_more"))
+          target_entropy: float = TARGET_ENTROPY, max_epochs: float = MAX_EPOCHS, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """``docs`` in the order of the mixture, each row as often as it is read; columns stay as they are.
+
+    Written files hold the blocks one after the other, so the readings of a document lie far apart.  Repeated rows share
+    their places.
+    """
+    order = mixed_order(docs, id_col, text_col, source_col, target_entropy, max_epochs, block_tokens)
+    places = order.groupBy(F.col("doc_id").alias("_read_id"), F.col("text_hash").alias("_read_hash"), F.col("source").alias("_read_source"),
+                           "epoch").agg(F.min(F.struct("block", "place")).alias("_at"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     joined = docs.withColumn("_own_hash", F.xxhash64(text)).join(
-        more, (F.col("_own_hash") == F.col("_more_hash")) & F.col(id_col).eqNullSafe(F.col("_more_id"))
-        & F.col(source_col).cast("string").eqNullSafe(F.col("_more_source")), "left")
-    times = F.sequence(F.lit(0), F.coalesce("_more", F.lit(0)))
-    return joined.withColumn("_reading", F.explode(times)).select(*docs.columns)
+        places, (F.col("_own_hash") == F.col("_read_hash")) & F.col(id_col).eqNullSafe(F.col("_read_id"))
+        & F.col(source_col).cast("string").eqNullSafe(F.col("_read_source")))
+    return joined.repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)

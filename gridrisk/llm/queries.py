@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from gridrisk.llm.tokens import read_spec
 from gridrisk.session import scratch_path
 
 SHARDS = 40
+PSEUDONYM_KEY = "spark.gridrisk.pseudonymKey"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -18,8 +21,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on, from the setting ``spark.gridrisk.pseudonymKey``."""
-    return spark.conf.get("spark.gridrisk.pseudonymKey", "key for trials")
+    """The secret that pseudonyms depend on, from the setting ``spark.gridrisk.pseudonymKey``.
+
+    Without it, each session draws a key of its own: its pseudonyms can neither be turned back later nor be linked to
+    those of other sessions.
+    """
+    if spark.conf.get(PSEUDONYM_KEY, None) is None:
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
 
 
 def _crc32(text: Column) -> Column:

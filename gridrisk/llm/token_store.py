@@ -53,7 +53,10 @@ def train(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "t
 
 def _narrow(ids: bytes) -> bytes:
     """32-bit ids as 16-bit numbers."""
-    return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
+    wide = np.frombuffer(ids, "<u4")
+    if wide.max(initial=0) > 0xFFFF:
+        raise ValueError(f"token id {wide.max()} does not fit in 16 bits")
+    return wide.astype("<u2").tobytes()
 
 
 def write_tokens(docs: DataFrame, path: str, spec: str, id_col: str = "doc_id", text_col: str = "text") -> None:

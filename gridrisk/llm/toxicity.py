@@ -6,6 +6,7 @@ enough evidence keep the weight zero.  The few weights that remain are sent to a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -71,7 +72,11 @@ def fit_ftrl(rows: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.
 
 def fit(labelled: DataFrame, docs: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
         fit_rows: int = FIT_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Learn from at most ``fit_rows`` documents of each class; null labels and ids are left out."""
+    """Learn from at most ``fit_rows`` documents of each class; null labels and ids are left out.
+
+    Where that changes the classes' shares, the intercept is moved back by the log ratio of true to learned odds, so that a text
+    scores alike however many labels there are.
+    """
     ship_package(docs.sparkSession)
     known = labelled.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label")).dropna()
     chosen = [known.filter(F.col("_label") == k).orderBy(F.xxhash64("_id"), "_id").limit(fit_rows) for k in (0, 1)]
@@ -91,7 +96,11 @@ def fit(labelled: DataFrame, docs: DataFrame, label_col: str = "toxic", id_col:
 
     small = rows.mapInArrow(hashed, "key long, label int, found binary").repartition(1)
     model = small.mapInArrow(learn, "feature int, weight double").toPandas()  # at most 2**FEATURE_BITS rows
-    return model["feature"].to_numpy(), model["weight"].to_numpy()
+    weight = model["weight"].to_numpy(copy=True)
+    plain, toxic = known.agg(F.count_if(F.col("_label") == 0), F.count_if(F.col("_label") == 1)).first()
+    if plain and toxic:
+        weight[0] += math.log(toxic / plain) - math.log(min(toxic, fit_rows) / min(plain, fit_rows))
+    return model["feature"].to_numpy(), weight
 
 
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], id_col: str = "doc_id",

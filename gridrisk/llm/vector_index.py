@@ -67,8 +67,12 @@ def fit_index(sample: np.ndarray, codes: int, threshold: float, recall: float =
     away -= (away * rows).sum(1)[:, None] * rows
     away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
     near = cells(threshold * rows + math.sqrt(1 - threshold**2) * away, index)[:, 0]
-    order = cells(rows, index._replace(visits=len(index.first) * len(index.second)))
-    rank = (order == near[:, None]).argmax(1) + 1
+    a, b = _distances(rows[:, :half], index.first), _distances(rows[:, half:], index.second)
+    every = np.arange(len(rows))
+    own = a[every, near // len(index.second)] + b[every, near % len(index.second)]
+    # How many cells are nearer, for a few vectors at a time: the grid may have very many cells.
+    rank = np.concatenate([(a[k:k + 32, :, None] + b[k:k + 32, None] < own[k:k + 32, None, None]).sum((1, 2)) + 1
+                           for k in range(0, len(rows), 32)])
     return index._replace(visits=int(np.quantile(rank, recall, method="higher")))
 
 

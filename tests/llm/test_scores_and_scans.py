@@ -36,6 +36,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert toxicity.score(docs.limit(0), model).count() == 0
 
 
+def test_scores_keep_the_share_of_labels(spark):
+    """With few rows learned of many plain ones, an ordinary text still scores low."""
+    rows = made_up_documents(800)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    whole, part = (toxicity.score(docs, toxicity.fit(labels, docs, fit_rows=n)).collect() for n in (6000, 150))
+    mean = lambda scored: sum(r.score for r in scored) / len(scored)
+    assert abs(mean(whole) - 0.25) < 0.06 and abs(mean(part) - mean(whole)) < 0.06
+
+
 def test_a_model_without_labels_scores_low(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     model = toxicity.fit(spark.createDataFrame([], "doc_id long, toxic int"), docs)
@@ -57,9 +67,10 @@ def test_detections_resolve_overlaps(spark):
     texts = ["Licensed under the Apache License, Version 2.0 (the \"License\")", "GNU Lesser General Public License v2.1 or later",
              "CC BY-NC-SA 4.0, see the MIT licence", "Permission is hereby granted, free of charge, to any person obtaining a "
              "copy of this software and associated documentation files", "a license to smile", None, "",
-             "the license " * 30_000]
+             "the license " * 30_000, "Licensed under the MIT license", "Licensed under the Harbour Town licence",
+             "All rights reserved by the hotel"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [d.label for d in r.detections] for r in license_scan(docs).collect()}
-    assert got == {0: ["other", "apache-2"], 1: ["lgpl-2.1"], 2: ["cc-by-nc-sa", "mit"], 3: ["mit"], 4: [], 5: [], 6: [],
-                   7: []}
+    assert got == {0: ["apache-2"], 1: ["lgpl-2.1"], 2: ["cc-by-nc-sa", "mit"], 3: ["mit"], 4: [], 5: [], 6: [],
+                   7: [], 8: ["mit"], 9: ["other"], 10: []}
     assert license_scan(docs.limit(0)).count() == 0

@@ -64,6 +64,18 @@ def test_mixture_repeats_small_sources_evenly(spark):
     assert mixing.mixed(docs.limit(0)).count() == 0 and mixing.mixed_order(docs.limit(0)).count() == 0
 
 
+def test_readings_of_a_document_lie_apart(spark):
+    rows = [(i, f"text {i}", "ab"[i % 10 == 0]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(6)
+    read = [r.doc_id for r in mixing.mixed(docs, target_entropy=1.0, max_epochs=3.0, block_tokens=500).collect()]
+    at = defaultdict(list)
+    for k, i in enumerate(read):
+        at[i].append(k)
+    repeated = [places for places in at.values() if len(places) > 1]
+    assert len(at) == 4000 and len(repeated) > 300
+    assert all(b - a > 500 for places in repeated for a, b in zip(places, places[1:]))
+
+
 def test_repetition_limit_comes_before_entropy(spark):
     docs = spark.createDataFrame([(i, "a b c", "ab"[i % 100 == 0]) for i in range(2000)],
                                  "doc_id long, text string, source string")
