@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from gridrisk.operators.overlay import exact_cell_coverage
 from gridrisk.plans import forecast as fc_plans
 from gridrisk.plans import places
 from gridrisk.plans.forecast import Forecast
@@ -15,9 +16,9 @@ def _plan(df) -> str:
 
 def test_overlays_have_no_cartesian_or_nested_loop_join(spark, sf0001):
     fc = Forecast(spark, sf0001, (dt.date(2024, 7, 5),))
-    for df in (fc.overlaps, places.county_zone_overlay(spark, sf0001), fc.coverage):
+    for df in (exact_cell_coverage(fc.zone_vertices, fc.transform), places.county_zone_overlay(spark, sf0001)):
         plan = _plan(df)
-        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert "Join" in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
 def test_cell_overlay_runs_without_python_after_decoding(spark, sf0001):
