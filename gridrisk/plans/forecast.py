@@ -21,7 +21,7 @@ from gridrisk.operators.labelling import RegionLabels
 from gridrisk.operators.overlay import exact_cell_coverage, ring_areas
 from gridrisk.session import materialize
 from gridrisk.sources.geometry import vertices
-from gridrisk.sources.tables import read_table, session_key
+from gridrisk.sources.tables import keep, read_table, session_key
 from gridrisk.sources.tiles import SK, grid_transform, latest_tiles, raster_cells_frame, tile_cells
 
 # Overlaps smaller than this (m2) are slivers from shared edges.
@@ -158,7 +158,7 @@ _ZONES: dict[tuple, _Zones] = {}
 def _zones(spark: SparkSession, root: str) -> _Zones:
     key = session_key(spark, root)
     if key not in _ZONES:
-        _ZONES[key] = _Zones(spark, root)
+        keep(_ZONES, key, _Zones(spark, root))
     return _ZONES[key]
 
 
@@ -180,7 +180,7 @@ def forecast(spark: SparkSession, root: str, issue_dates: tuple | None = None,
     """The session's shared ``Forecast`` for a root (and optional issue dates and lead days)."""
     key = (*session_key(spark, root), issue_dates, lead_days)
     if key not in _CACHE:
-        _CACHE[key] = Forecast(spark, root, issue_dates, lead_days)
+        keep(_CACHE, key, Forecast(spark, root, issue_dates, lead_days))
     return _CACHE[key]
 
 

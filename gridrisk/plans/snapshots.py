@@ -18,7 +18,7 @@ from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_agg
 from gridrisk.operators.thresholds import approx_percentile_threshold, percentile_threshold, present
 from gridrisk.plans.forecast import Forecast, forecast, labelled_forecast
 from gridrisk.session import materialize, scratch_path
-from gridrisk.sources.tables import read_table, session_key
+from gridrisk.sources.tables import keep, read_table, session_key
 from gridrisk.sources.tiles import SK
 
 # Numeric columns of the indicator sheet that snapshots carry as weighted means.
@@ -91,7 +91,7 @@ def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """
     key = session_key(spark, root)
     if key not in _SNAPSHOTS:
-        _SNAPSHOTS[key] = materialize(snapshot_rows(forecast(spark, root)))
+        keep(_SNAPSHOTS, key, materialize(snapshot_rows(forecast(spark, root))))
     return _SNAPSHOTS[key]
 
 

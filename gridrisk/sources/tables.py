@@ -104,6 +104,14 @@ def session_key(spark: SparkSession, root: str) -> tuple:
     return spark.sparkContext.applicationId, root.rstrip("/"), whole.getLength(), whole.getFileCount(), newest
 
 
+def keep(cache: dict[tuple, object], key: tuple, value: object) -> object:
+    """Keep ``value`` for the session, and let go of what was kept for the same root before files landed."""
+    for old in [k for k in cache if k[:2] == key[:2] and k[2:5] != key[2:5]]:
+        del cache[old]
+    cache[key] = value
+    return value
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
