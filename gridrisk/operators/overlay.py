@@ -5,24 +5,11 @@ by every zone depends only on the grid and the zones, not on the forecast,
 so it is computed once as a small table ``(zone_id, row, col, area)`` and
 joined to any number of snapshots on ``(row, col)``.
 
-Two ways to build that table:
-
-* ``exact_cell_coverage`` (used by the jobs) clips every candidate cell,
-  taken as the quadrilateral of its four corners on the EPSG:5070 plane,
-  against the zones with the relational polygon overlay.
-* ``zone_cell_coverage`` is a faster approximation by Green's theorem in
-  pixel space, where cells are unit squares: a zone's ring is cut into
-  short sub-segments (straight on EPSG:5070, mapped to pixel space), each
-  is split at cell columns, and the piece in column ``c`` adds, to each
-  cell below it, the oriented integral of the clamped height of the edge
-  above the cell's floor::
-
-      area(zone n cell) = - sum_pieces (Xb - Xa) * mean(clamp(Y(x) - Y0, 0, 1))
-
-  Cells below a ring cancel, so rows are enumerated only from the ring's
-  lowest point up to the piece; holes subtract by orientation.  The
-  covered fraction times the cell's EPSG:5070 area gives square metres,
-  within about 5e-4 relative of the exact area (more on thin slivers).
+Most cells that a zone covers lie wholly inside it.  They are found by
+counting the zone's borders along each row of cells and take the whole
+cell's area; only the cells that a border passes are clipped, each taken as
+the quadrilateral of its four corners on the EPSG:5070 plane, with the
+relational polygon overlay.
 """
 
 from __future__ import annotations
@@ -36,11 +23,11 @@ from gridrisk.functions.projection import (
     lonlat_to_mercator,
     mercator_to_lonlat,
 )
+from gridrisk.operators.polygon_overlay import computed, pair_areas, polygon_edges
+from gridrisk.session import materialize
 
 # Sub-segment length used to follow straight EPSG:5070 edges, in pixels.
 DENSIFY_PIXELS = 0.25
-# Covered fractions below this are numerical noise.
-MIN_FRACTION = 1e-12
 # Exact clipping leaves about 1e-7 m2 of rounding on cells that only touch a
 # zone; coverage below this many square metres is treated as touching only.
 MIN_COVER_M2 = 1e-3
@@ -79,7 +66,8 @@ def _pixel_subsegments(segments: DataFrame, key: str, transform) -> DataFrame:
     ax1, ay1 = lonlat_to_albers(F.col("lon1"), F.col("lat1"))
     ax2, ay2 = lonlat_to_albers(F.col("lon2"), F.col("lat2"))
     step = abs(transform[0]) * DENSIFY_PIXELS
-    s = segments.select("*", ax1.alias("ax1"), ay1.alias("ay1"), ax2.alias("ax2"), ay2.alias("ay2"))
+    s = segments.select("*", computed(F.struct(
+        ax1.alias("ax1"), ay1.alias("ay1"), ax2.alias("ax2"), ay2.alias("ay2"))))
     length = F.sqrt((F.col("ax2") - F.col("ax1")) ** 2 + (F.col("ay2") - F.col("ay1")) ** 2)
     s = s.withColumn("n", F.greatest(F.lit(1), F.ceil(length / F.lit(step)).cast("int")))
     s = s.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
@@ -96,142 +84,100 @@ def _pixel_subsegments(segments: DataFrame, key: str, transform) -> DataFrame:
     t1 = (F.col("k") + 1) / F.col("n")
     c1, r1 = point(t0, "lon1", "lat1", "lon2", "lat2", F.col("k") == 0, F.lit(False))
     c2, r2 = point(t1, "lon1", "lat1", "lon2", "lat2", F.lit(False), F.col("k") + 1 == F.col("n"))
-    return s.select(key, "part", "ring", c1.alias("X1"), (-r1).alias("Y1"), c2.alias("X2"), (-r2).alias("Y2"))
+    return s.select(key, computed(F.struct(
+        c1.alias("X1"), (-r1).alias("Y1"), c2.alias("X2"), (-r2).alias("Y2"))))
 
 
-def _h(t: Column) -> Column:
-    """Antiderivative of clamp(t, 0, 1)."""
-    return F.when(t <= 0, F.lit(0.0)).when(t <= 1, t * t / 2).otherwise(t - F.lit(0.5))
+def border_cells(borders: DataFrame, key: str) -> DataFrame:
+    """key, row, col of all cells that a border may pass, from its sub-segments.
 
+    Sub-segments are far shorter than a cell, so the cells within half a cell
+    of their starts hold the whole border.
+    """
+    near = F.array(*[
+        F.struct(F.floor(-F.col("Y1") + dr).cast("int").alias("row"), F.floor(F.col("X1") + dc).cast("int").alias("col"))
+        for dr in (-0.5, 0.5) for dc in (-0.5, 0.5)])
+    return borders.select(key, F.inline(near)).distinct()
 
-def zone_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...], key: str = "zone_id") -> DataFrame:
-    """Coverage of grid cells by zones: key, row, col, fraction, area (m2 on EPSG:5070).
 
-    ``zone_vertices`` holds valid polygonal zones as key, part, ring, point,
-    lon, lat.  Ring 0 of each part is its shell; other rings are holes.
+def inner_cells(borders: DataFrame, key: str) -> DataFrame:
+    """key, row, col of the cells whose centre lies in the zone.
+
+    Along the line through a row's centres, each border crossed switches
+    between outside and inside.
     """
-    segs = _pixel_subsegments(ring_segments(zone_vertices, key), key, transform)
-    ring_keys = [key, "part", "ring"]
-    meta = segs.groupBy(*ring_keys).agg(
-        (F.sum(F.col("X1") * F.col("Y2") - F.col("X2") * F.col("Y1")) / 2).alias("signed"),
-        F.min(F.least("Y1", "Y2")).alias("ymin"),
-    )
-    meta = meta.withColumn(
-        "factor",
-        F.signum("signed") * F.when(F.col("ring") == 0, F.lit(1.0)).otherwise(F.lit(-1.0)),
-    ).filter(F.col("signed") != 0)
-    p = segs.filter(F.col("X1") != F.col("X2")).join(meta, ring_keys)
-    p = p.withColumn(
-        "c",
-        F.explode(F.sequence(
-            F.floor(F.least("X1", "X2")).cast("int"),
-            (F.ceil(F.greatest("X1", "X2")) - 1).cast("int"),
-        )),
-    )
-    lo, hi = F.col("c").cast("double"), F.col("c").cast("double") + 1
-
-    def clamp(v: Column) -> Column:
-        return F.least(F.greatest(v, lo), hi)
-
-    xa, xb = clamp(F.col("X1")), clamp(F.col("X2"))
-    slope = (F.col("Y2") - F.col("Y1")) / (F.col("X2") - F.col("X1"))
-    p = p.select(
-        key, "c", "factor", "ymin",
-        xa.alias("xa"), xb.alias("xb"),
-        (F.col("Y1") + slope * (xa - F.col("X1"))).alias("ya"),
-        (F.col("Y1") + slope * (xb - F.col("X1"))).alias("yb"),
-    ).filter(F.col("xa") != F.col("xb"))
-    p = p.withColumn(
-        "band",
-        F.explode(F.sequence(
-            F.floor("ymin").cast("int"),
-            F.floor(F.greatest("ya", "yb")).cast("int"),
-        )),
-    )
-    u = F.col("ya") - F.col("band")
-    v = F.col("yb") - F.col("band")
-    mean = (
-        F.when((u >= 1) & (v >= 1), F.lit(1.0))
-        .when(F.abs(v - u) < 1e-9, F.least(F.greatest((u + v) / 2, F.lit(0.0)), F.lit(1.0)))
-        .otherwise((_h(v) - _h(u)) / (v - u))
-    )
-    contrib = -(F.col("xb") - F.col("xa")) * mean * F.col("factor")
-    cov = (
-        p.select(key, (-F.col("band") - 1).alias("row"), F.col("c").alias("col"), contrib.alias("a"))
-        .groupBy(key, "row", "col")
-        .agg(F.sum("a").alias("fraction"))
-        .filter(F.col("fraction") > MIN_FRACTION)
-    )
-    return cov.withColumn("area", F.col("fraction") * cell_area(F.col("row"), F.col("col"), transform))
+    top, bottom = F.least(-F.col("Y1"), -F.col("Y2")), F.greatest(-F.col("Y1"), -F.col("Y2"))
+    first, last = F.ceil(top - 0.5).cast("int"), (F.ceil(bottom - 0.5) - 1).cast("int")
+    crossed = borders.select(key, "X1", "Y1", "X2", "Y2", F.explode(
+        F.when(last >= first, F.sequence(first, last))).alias("row"))
+    x = F.col("X1") + (-F.col("row") - F.lit(0.5) - F.col("Y1")) * (F.col("X2") - F.col("X1")) / (
+        F.col("Y2") - F.col("Y1"))
+    w = Window.partitionBy(key, "row").orderBy("x")
+    runs = crossed.select(key, "row", x.alias("x")).select(
+        key, "row", "x", F.lead("x").over(w).alias("next"), F.row_number().over(w).alias("n")).filter("n % 2 = 1")
+    c0, c1 = F.ceil(F.col("x") - 0.5).cast("int"), F.floor(F.col("next") - 0.5).cast("int")
+    return runs.select(key, "row", F.explode(F.when(c1 >= c0, F.sequence(c0, c1))).alias("col"))
+
+
+def _corners(transform: tuple[float, ...]) -> Column:
+    """cx0, cy0 ... cx3, cy3: a cell's corners on EPSG:5070 from its row and col.
+
+    In order bottom-left, bottom-right, top-right, top-left, which is
+    counter-clockwise for a north-up grid.
+    """
+    a, b, c, d, e, f = transform
+    corners = []
+    for i, (dr, dc) in enumerate(((1, 0), (1, 1), (0, 1), (0, 0))):
+        row, col = F.col("row").cast("double") + dr, F.col("col").cast("double") + dc
+        lonlat = mercator_to_lonlat(F.lit(a) * col + F.lit(b) * row + F.lit(c), F.lit(d) * col + F.lit(e) * row + F.lit(f))
+        x, y = lonlat_to_albers(*lonlat)
+        corners += [x.alias(f"cx{i}"), y.alias(f"cy{i}")]
+    return computed(F.struct(*corners))
 
 
-def _cell_corner(row: Column, col: Column, transform: tuple[float, ...]) -> tuple[Column, Column]:
-    a, b, c, d, e, f = transform
-    x = F.lit(a) * col.cast("double") + F.lit(b) * row.cast("double") + F.lit(c)
-    y = F.lit(d) * col.cast("double") + F.lit(e) * row.cast("double") + F.lit(f)
-    return mercator_to_lonlat(x, y)
+def _corner_area() -> Column:
+    """Area (m2) of the quadrilateral through a cell's corners."""
+    # Half the cross product of the diagonals.
+    return F.abs((F.col("cx2") - F.col("cx0")) * (F.col("cy3") - F.col("cy1"))
+                 - (F.col("cx3") - F.col("cx1")) * (F.col("cy2") - F.col("cy0"))) / 2
 
 
 def exact_cell_coverage(zone_vertices: DataFrame, transform: tuple[float, ...], key: str = "zone_id") -> DataFrame:
-    """Coverage of grid cells by zones, each cell clipped exactly as a quadrilateral.
-
-    A cell is the polygon through its four corners projected to EPSG:5070
-    (straight edges), as is every zone; intersection areas come from the
-    relational edge-pair integral.  Candidate (cell, zone) pairs are the
-    cells of each zone's pixel-space box plus a one-cell margin, and cell
-    edges are built directly from the corners.  Returns key, row, col,
-    fraction, area (m2).
+    """Coverage of grid cells by zones: key, row, col, fraction, area (m2 on EPSG:5070).
+
+    ``zone_vertices`` holds valid polygonal zones as key, part, ring, point,
+    lon, lat.  Ring 0 of each part is its shell; other rings are holes.
     """
-    from gridrisk.operators.polygon_overlay import pair_areas, polygon_edges
-
-    col, row = _lonlat_to_pixel(F.col("lon"), F.col("lat"), transform)
-    boxes = zone_vertices.select(key, col.alias("c"), row.alias("r")).groupBy(key).agg(
-        (F.floor(F.min("c")) - 1).cast("int").alias("c0"), (F.floor(F.max("c")) + 1).cast("int").alias("c1"),
-        (F.floor(F.min("r")) - 1).cast("int").alias("r0"), (F.floor(F.max("r")) + 1).cast("int").alias("r1"))
-    pairs = boxes.select(key, F.explode(F.sequence("r0", "r1")).alias("row"), "c0", "c1").select(
-        key, "row", F.explode(F.sequence("c0", "c1")).alias("col"))
+    # Both kinds of cells read the borders, and the clipped cells are read twice.
+    borders = materialize(_pixel_subsegments(ring_segments(zone_vertices, key), key, transform))
+    passed = materialize(border_cells(borders, key))
+    inner = inner_cells(borders, key).join(passed, [key, "row", "col"], "left_anti").withColumn(
+        "part", F.lit(None).cast("double"))
+    cover = inner.unionByName(_clipped_cells(passed, zone_vertices, transform, key))
+    area = F.coalesce("part", _corner_area())
+    return cover.select(key, "row", "col", "part", _corners(transform)).select(
+        key, "row", "col", (area / _corner_area()).alias("fraction"), area.alias("area"))
+
+
+def _clipped_cells(pairs: DataFrame, zone_vertices: DataFrame, transform: tuple[float, ...], key: str) -> DataFrame:
+    """key, row, col and the area (``part``) of each given cell's intersection with its zone."""
     pairs = pairs.withColumn("cell", F.col("row").cast("long") * F.lit(1 << 32) + F.col("col"))
     cells = pairs.select("cell", "row", "col").distinct()
 
-    # Corners in order bottom-left, bottom-right, top-right, top-left (counter-
-    # clockwise for a north-up grid); the sign of the determinant fixes others.
-    a, b, c, d, e, f = transform
+    # The sign of the determinant tells a north-up grid from a mirrored one.
+    a, b, _, d, e, _ = transform
     orient = 1.0 if (a * e - b * d) < 0 else -1.0
-    pts = []
-    for dr, dc in ((1, 0), (1, 1), (0, 1), (0, 0)):
-        lon, lat = _cell_corner(F.col("row") + dr, F.col("col") + dc, transform)
-        pts.append(lonlat_to_albers(lon, lat))
+    bottom = F.least(*[f"cy{i}" for i in range(4)])
     edges = F.array(*[
-        F.struct(pts[i][0].alias("x1"), pts[i][1].alias("y1"),
-                 pts[(i + 1) % 4][0].alias("x2"), pts[(i + 1) % 4][1].alias("y2"))
+        F.struct(F.col(f"cx{i}").alias("x1"), F.col(f"cy{i}").alias("y1"),
+                 F.col(f"cx{(i + 1) % 4}").alias("x2"), F.col(f"cy{(i + 1) % 4}").alias("y2"), bottom.alias("bottom"))
         for i in range(4)
     ])
+    cells = cells.select("cell", _corners(transform))
     cell_edges = cells.select("cell", F.inline(edges)).filter(F.col("x1") != F.col("x2")).withColumn(
         "s", -F.signum(F.col("x2") - F.col("x1")) * F.lit(orient))
-    areas = pair_areas(pairs.select("cell", key), cell_edges, "cell", polygon_edges(zone_vertices, key), key)
-    out = areas.filter(F.col("area") > MIN_COVER_M2).join(cells, "cell").select(key, "row", "col", "area")
-    return out.withColumn("fraction", F.col("area") / cell_area(F.col("row"), F.col("col"), transform)).select(
-        key, "row", "col", "fraction", "area")
-
-
-def cell_area(row: Column, col: Column, transform: tuple[float, ...]) -> Column:
-    """Area (m2) of the cell's four projected corners on the EPSG:5070 plane."""
-    a, b, c, d, e, f = transform
-    pts = []
-    for dr, dc in ((0, 0), (0, 1), (1, 1), (1, 0)):
-        r = row.cast("double") + F.lit(float(dr))
-        k = col.cast("double") + F.lit(float(dc))
-        x = F.lit(a) * k + F.lit(b) * r + F.lit(c)
-        y = F.lit(d) * k + F.lit(e) * r + F.lit(f)
-        lon, lat = mercator_to_lonlat(x, y)
-        pts.append(lonlat_to_albers(lon, lat))
-    s = None
-    for i in range(4):
-        x1, y1 = pts[i]
-        x2, y2 = pts[(i + 1) % 4]
-        term = x1 * y2 - x2 * y1
-        s = term if s is None else s + term
-    return F.abs(s) / 2
+    areas = pair_areas(cell_edges, "cell", polygon_edges(zone_vertices, key), key)
+    return areas.filter(F.col("area") > MIN_COVER_M2).join(pairs, ["cell", key]).select(key, "row", "col", F.col("area").alias("part"))
 
 
 def ring_areas(zone_vertices: DataFrame, key: str) -> DataFrame:
