@@ -21,6 +21,7 @@ from gridrisk.functions.keys import zone_key_from_number
 from gridrisk.operators.ranking import (
     approx_percent_rank,
     percent_rank_columns,
+    percent_rank_tables,
     present,
     rank_class,
 )
@@ -107,13 +108,14 @@ def approx_indicator_ranks(spark: SparkSession, root: str) -> DataFrame:
 
 
 SOCIODEM_MEMBERS = ["UNINSUR", "POV", "UNEMP", "NOHSDP", "ISO", "ELP", "DISABL", "ODW", "AGE65", "AGE5"]
+SOCIODEM_RANKS = {f"P_{m}": f"PR_{m}" for m in SOCIODEM_MEMBERS}
 
 
 def sociodemographic_score(spark: SparkSession, root: str) -> DataFrame:
     """Mean of ten sociodemographic ranks per index row, and its rank."""
     rows = with_rates(index_rows(spark, root))
-    ranked = percent_rank_columns(rows, ["GEOID10"], {f"P_{m}": f"PR_{m}" for m in SOCIODEM_MEMBERS})
-    score, members = row_mean([F.col(f"PR_{m}") for m in SOCIODEM_MEMBERS])
+    ranked = percent_rank_columns(rows, ["GEOID10"], SOCIODEM_RANKS)
+    score, members = row_mean([F.col(c) for c in SOCIODEM_RANKS.values()])
     scored = ranked.select("GEOID10", "zone_id", score.alias("SOCIODEM_SCORE"), members.alias("members"))
     out = percent_rank_columns(scored, ["GEOID10"], {"SOCIODEM_SCORE": "SOCIODEM_RANK"})
     return out.select("GEOID10", "zone_id", "SOCIODEM_SCORE", "SOCIODEM_RANK", "members")
@@ -140,12 +142,22 @@ def release_backfill(spark: SparkSession, root: str) -> DataFrame:
                       *[F.col(f"{m}_year").cast("int").alias(f"{m}_year") for m in HEALTH_MEASURES])
 
 
+HEALTH_RANKS = {f"P_{HEALTH_SHORT[m]}": f"PR_{HEALTH_SHORT[m]}" for m in HEALTH_MEASURES}
+
+
 def _health_flags(spark: SparkSession, root: str) -> DataFrame:
     vals = release_backfill_frame(read_table(spark, root, "health_prevalence"))
-    short = [HEALTH_SHORT[m] for m in HEALTH_MEASURES]
-    ranked = percent_rank_columns(vals, ["zcta5"], {f"P_{s}": f"PR_{s}" for s in short})
-    flags = [high_rank_flag(F.col(f"PR_{s}")).alias(f"F_{s}") for s in short]
-    return ranked.select("zcta5", *[f"PR_{s}" for s in short], *flags)
+    ranked = percent_rank_columns(vals, ["zcta5"], HEALTH_RANKS)
+    flags = [high_rank_flag(F.col(pr)).alias("F_" + pr[3:]) for pr in HEALTH_RANKS.values()]
+    return ranked.select("zcta5", *HEALTH_RANKS.values(), *flags)
+
+
+def _high_rank_count() -> Column:
+    """How many of a zone's health conditions rank high; null if one has no rank."""
+    count = F.lit(0)
+    for pr in HEALTH_RANKS.values():
+        count = count + high_rank_flag(F.col(pr))
+    return count
 
 
 def rank_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +168,7 @@ def rank_flags(spark: SparkSession, root: str) -> DataFrame:
 def sensitivity_score(spark: SparkSession, root: str) -> DataFrame:
     """Count of high-ranking conditions, scaled to a score and ranked."""
     f = _health_flags(spark, root)
-    short = [HEALTH_SHORT[m] for m in HEALTH_MEASURES]
-    count = None
-    for s in short:
-        count = F.col(f"F_{s}") if count is None else count + F.col(f"F_{s}")
-    scored = f.select("zcta5", count.cast("int").alias("F_SEN_COUNT")).withColumn(
+    scored = f.select("zcta5", _high_rank_count().alias("F_SEN_COUNT")).withColumn(
         "SEN_SCORE", F.col("F_SEN_COUNT") * F.lit(1.0 / 6.0))
     out = percent_rank_columns(scored, ["zcta5"], {"SEN_SCORE": "SEN_RANK"})
     return out.select("zcta5", "F_SEN_COUNT", "SEN_SCORE", "SEN_RANK")
@@ -221,15 +229,18 @@ def exceedance_day_mean(spark: SparkSession, root: str, ozone_limit: float = OZO
     )
 
 
+ENVIRONMENT_RANKS = {f"P_{m}": f"PR_{m}" for m in ("IMPERV", "TREEC", "NOVEH", "MOBILE", "RENT", "OZONE", "PM25")}
+
+
+def _rows_with_air(spark: SparkSession, root: str) -> DataFrame:
+    air = exceedance_day_mean(spark, root).withColumnRenamed("ZCTA", "zone_id")
+    return with_rates(index_rows(spark, root)).join(air, "zone_id", "left")
+
+
 def environment_score(spark: SparkSession, root: str) -> DataFrame:
     """Mean of seven environment ranks per index row, and its rank."""
-    rows = with_rates(index_rows(spark, root))
-    air = exceedance_day_mean(spark, root).withColumnRenamed("ZCTA", "zone_id")
-    rows = rows.join(air, "zone_id", "left")
-    members = {"P_IMPERV": "PR_IMPERV", "P_TREEC": "PR_TREEC", "P_NOVEH": "PR_NOVEH",
-               "P_MOBILE": "PR_MOBILE", "P_RENT": "PR_RENT", "P_OZONE": "PR_OZONE", "P_PM25": "PR_PM25"}
-    ranked = percent_rank_columns(rows, ["GEOID10"], members)
-    score, _ = row_mean([F.col(c) for c in members.values()])
+    ranked = percent_rank_columns(_rows_with_air(spark, root), ["GEOID10"], ENVIRONMENT_RANKS)
+    score, _ = row_mean([F.col(c) for c in ENVIRONMENT_RANKS.values()])
     scored = ranked.select("GEOID10", "zone_id", score.alias("NBE_SCORE"))
     out = percent_rank_columns(scored, ["GEOID10"], {"NBE_SCORE": "NBE_RANK"})
     return out.select("GEOID10", "zone_id", "NBE_SCORE", "NBE_RANK")
@@ -258,14 +269,17 @@ def low_ems_flag(spark: SparkSession, root: str) -> DataFrame:
         "LOW_EMS", (F.col("low_years") >= 2).cast("int"))
 
 
-def _hri(spark: SparkSession, root: str) -> DataFrame:
+def _activation_rates(spark: SparkSession, root: str) -> DataFrame:
     zones = index_zones(spark, root)
     acts = _zone_activations(spark, root)
-    rated = zones.join(acts, "zone_id", "left").select(
+    return zones.join(acts, "zone_id", "left").select(
         "zone_id",
         F.when(F.col("pop").isNotNull() & (F.col("pop") != 0),
                F.coalesce(F.col("activations"), F.lit(0)) / F.col("pop") * F.lit(1000.0)).alias("rate"))
-    return percent_rank_columns(rated, ["zone_id"], {"rate": "PR_HRI"})
+
+
+def _hri(spark: SparkSession, root: str) -> DataFrame:
+    return percent_rank_columns(_activation_rates(spark, root), ["zone_id"], {"rate": "PR_HRI"})
 
 
 def hri_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -289,16 +303,31 @@ def heat_burden_score(spark: SparkSession, root: str) -> DataFrame:
 
 
 def composite_index(spark: SparkSession, root: str) -> DataFrame:
-    """Overall vulnerability: mean of the four module ranks, ranked across index rows."""
-    rows = index_rows(spark, root).select("GEOID10", "zone_id")
-    hhb = heat_burden_score(spark, root).select("zone_id", "HHB_RANK")
-    sen = sensitivity_score(spark, root).select(F.col("zcta5").alias("zone_id"), "SEN_RANK")
-    soc = sociodemographic_score(spark, root).select("GEOID10", "SOCIODEM_RANK")
-    nbe = environment_score(spark, root).select("GEOID10", "NBE_RANK")
-    j = rows.join(hhb, "zone_id", "left").join(sen, "zone_id", "left").join(soc, "GEOID10", "left").join(
-        nbe, "GEOID10", "left")
-    score, modules = row_mean([F.col("HHB_RANK"), F.col("SEN_RANK"), F.col("SOCIODEM_RANK"), F.col("NBE_RANK")])
-    scored = j.select("GEOID10", "zone_id", score.alias("OVERALL_SCORE"), modules.alias("modules"))
+    """Overall vulnerability: mean of the four module ranks, ranked across index rows.
+
+    The modules are independent of each other, so all their members are
+    ranked in one pass, then all module scores, then the overall score.
+    """
+    heat = _activation_rates(spark, root).join(
+        extreme_heat_days(spark, root).select(F.col("ZCTA").alias("zone_id"), "P_NEHD"), "zone_id", "left")
+    health = release_backfill_frame(read_table(spark, root, "health_prevalence")).filter(F.col("zcta5").isNotNull())
+    rows, zones, conditions = percent_rank_tables([
+        (_rows_with_air(spark, root), "GEOID10", SOCIODEM_RANKS | ENVIRONMENT_RANKS),
+        (heat, "zone_id", {"P_NEHD": "PR_NEHD", "rate": "PR_HRI"}),
+        (health, "zcta5", HEALTH_RANKS)])
+
+    social, built, burden = (row_mean([F.col(c) for c in ranks])[0] for ranks in (
+        SOCIODEM_RANKS.values(), ENVIRONMENT_RANKS.values(), ("PR_NEHD", "PR_HRI")))
+    rows, zones, conditions = percent_rank_tables([
+        (rows.select("GEOID10", social.alias("social"), built.alias("built")), "GEOID10",
+         {"social": "SOCIODEM_RANK", "built": "NBE_RANK"}),
+        (zones.select("zone_id", burden.alias("burden")), "zone_id", {"burden": "HHB_RANK"}),
+        (conditions.select("zcta5", _high_rank_count().alias("high")), "zcta5", {"high": "SEN_RANK"})])
+
+    score, modules = row_mean([F.col(c) for c in ("HHB_RANK", "SEN_RANK", "SOCIODEM_RANK", "NBE_RANK")])
+    scored = index_rows(spark, root).select("GEOID10", "zone_id").join(rows, "GEOID10", "left").join(
+        zones, "zone_id", "left").join(conditions.withColumnRenamed("zcta5", "zone_id"), "zone_id", "left").select(
+        "GEOID10", "zone_id", score.alias("OVERALL_SCORE"), modules.alias("modules"))
     out = percent_rank_columns(scored, ["GEOID10"], {"OVERALL_SCORE": "OVERALL_RANK"})
     return out.select("GEOID10", "zone_id", "OVERALL_SCORE", "OVERALL_RANK", "modules")
 
