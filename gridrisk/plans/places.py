@@ -247,6 +247,7 @@ def county_level_cover(spark: SparkSession, root: str) -> DataFrame:
     same way zone cover is.
     """
     from gridrisk.operators.overlay import exact_cell_coverage
+    from gridrisk.operators.tile_overlay import place_coverage
     from gridrisk.plans.forecast import MIN_OVERLAP_M2, forecast
     from gridrisk.sources.tiles import SK
 
@@ -258,11 +259,7 @@ def county_level_cover(spark: SparkSession, root: str) -> DataFrame:
     ident = ident.join(counties.select("county", "NAME", "STATE_NAME"), "county")
     cov = exact_cell_coverage(cv, fc.transform, key="county").select("county", "row", "col", "area")
     county_area = ring_areas(cv, "county")
-    cover = (
-        fc.cells().join(cov, ["row", "col"])
-        .groupBy(*SK, "county", "raster_value").agg(F.sum("area").alias("area"))
-        .filter(F.col("area") >= MIN_OVERLAP_M2)
-    )
+    cover = fc.level_areas(place_coverage(fc.tiles, cov, "county"), "county").filter(F.col("area") >= MIN_OVERLAP_M2)
     return cover.join(county_area, "county").join(ident, "county").select(
         *SK, "NAME", "STATE_NAME", "county_min_lon", "county_min_lat", "raster_value",
         (F.lit(100.0) * F.col("area") / F.col("area_m2")).alias("cover_pct"))
