@@ -43,3 +43,13 @@ def test_only_regions_of_several_tiles_are_summed_again(spark):
         "issue_date date, lead_day int, comp long, root long, area double")
     found = joined_parts(parts, [], [F.sum("area").alias("area")])
     assert {(r["region_id"], r["area"]) for r in found.collect()} == {(4, 10.0), (5, 3.0)}
+
+
+def test_cells_of_a_tile_are_handed_over_once_for_all_zones(spark):
+    tiles = spark.createDataFrame(tiles_from_grid(np.array([[1.0, 1.0, 2.0]]), tile=3, grid_width=1000), TILE_SCHEMA)
+    row, col = tiles.select("row0", "col0").first()
+    cover = [("a", row, col, 1.0), ("b", row, col + 1, 2.0), ("b", row, col + 2, 4.0)]
+    places = place_coverage(tiles, spark.createDataFrame(cover, "zone_id string, row int, col int, area double"))
+    assert places.count() == 1
+    found = covered_areas(tiles.withColumn("size", F.size("values")), places, ["issue_date"]).select("zone_id", F.inline("sums"))
+    assert {tuple(r) for r in found.collect()} == {("a", 1.0, 1.0, False), ("b", 1.0, 2.0, False), ("b", 2.0, 4.0, True)}
