@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridrisk.operators.labelling import RegionLabels
+from gridrisk.operators.labelling import RegionLabels, near_stars
 from gridrisk.sources.tiles import raster_cells_frame
 
 from helpers import TILE_SCHEMA, flood_fill, tiles_from_grid
@@ -97,3 +97,12 @@ def test_landed_sample_matches_flood_fill(spark, sf0001):
     for cells in by_snap.values():
         want = flood_fill({k: v[0] for k, v in cells.items()}, gw)
         assert {k: v[1] for k, v in cells.items()} == want
+
+
+def test_chains_of_links_become_stars(spark):
+    day, other, tile = dt.date(2024, 7, 1), dt.date(2024, 7, 2), (0, 0)
+    links = spark.createDataFrame(
+        [(day, 1, n, n + 1, tile, tile) for n in range(5, 40)] + [(day, 2, 7, 3, tile, tile), (other, 1, 6, 5, tile, tile)],
+        "issue_date date, lead_day int, u long, v long, u_tile struct<row0:int,col0:int>, v_tile struct<row0:int,col0:int>")
+    found = {tuple(r) for r in near_stars(links.coalesce(1)).collect()}
+    assert found == {(day, 1, n, 5) for n in range(6, 41)} | {(day, 2, 7, 3), (other, 1, 6, 5)}
