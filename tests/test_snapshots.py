@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators.interpolate import dominant_value_agg, weighted_mean_aggs
 from gridrisk.plans import ems, publish, snapshots
 from gridrisk.plans.forecast import Forecast
-from gridrisk.plans.snapshots import SNAPSHOT_COLUMNS, hotspots, snapshot_rows
+from gridrisk.plans.snapshots import SNAPSHOT_COLUMNS, carried, hotspots, snapshot_rows
 from gridrisk.sources.tables import EMS_ACTIVATIONS
 from gridrisk.streaming.refresh import start_refresh
 
@@ -178,3 +178,21 @@ def test_upsert_is_idempotent_and_order_free(spark, scratch):
     assert got[1]["disposition"] == "Refused" and got[1]["zone_id"] == "00002" and got[2]["zone_id"] == "00123"
     again = sorted(map(tuple, ems.upsert_activations(spark, store, batch1).collect()), key=repr)
     assert once == again
+
+
+def test_regions_with_one_overlap_take_their_zones_values(spark):
+    day = dt.date(2024, 7, 1)
+    overlaps = spark.createDataFrame(
+        [(day, 1, 1, "a", 9.0, True), (day, 1, 2, "a", 3.0, False), (day, 1, 2, "b", 1.0, False), (day, 1, 3, "none", 5.0, True)],
+        "issue_date date, lead_day int, region_id long, zone_id string, area double, alone boolean")
+    rows = spark.createDataFrame([("a", 10.0), ("a", 20.0), ("b", None)], "zone_id string, x double")
+    found = carried(overlaps, rows, weighted_mean_aggs(rows, ["x"]))
+    assert {(r.region_id, r.weighted_x) for r in found.collect()} == {(1, 15.0), (2, 90.0 / 7)}
+
+
+def test_snapshots_hold_only_wanted_attributes(spark, sf0001):
+    fc = Forecast(spark, sf0001, (dt.date(2024, 7, 5),), (1,))
+    wanted = snapshot_rows(fc, ["weighted_POP"])
+    assert wanted.columns == ["issue_date", "lead_day", "region_id", "raster_value", "cell_count", "weighted_POP"]
+    whole = {r.region_id: r.weighted_POP for r in snapshot_rows(fc).collect()}
+    assert {r.region_id: r.weighted_POP for r in wanted.collect()} == whole
