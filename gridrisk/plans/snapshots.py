@@ -93,16 +93,23 @@ def snapshots_for(spark: SparkSession, root: str, issue_date: dt.date, lead_day:
 _SNAPSHOTS: dict[tuple, DataFrame] = {}
 
 
-def all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def all_snapshots(spark: SparkSession, root: str, indicator: str | None = None) -> DataFrame:
     """Snapshot rows of every issue date in the landed tiles.
 
     Several dashboard jobs read them, so they are built once per session
-    and root and kept.
+    and root and kept.  With an ``indicator``, only this column and those of
+    the dashboard's charts are sure to be there, and only they are built.
     """
     key = session_key(spark, root)
-    if key not in _SNAPSHOTS:
+    if key in _SNAPSHOTS:
+        return _SNAPSHOTS[key]
+    if indicator is None:
         keep(_SNAPSHOTS, key, materialize(snapshot_rows(forecast(spark, root))))
-    return _SNAPSHOTS[key]
+        return _SNAPSHOTS[key]
+    columns = frozenset([*CHARTED, indicator])
+    if (*key, columns) not in _SNAPSHOTS:
+        keep(_SNAPSHOTS, (*key, columns), materialize(snapshot_rows(forecast(spark, root), columns)))
+    return _SNAPSHOTS[(*key, columns)]
 
 
 # ---------------------------------------------------------------- interpolation queries
@@ -151,7 +158,7 @@ def _check_column(df: DataFrame, name: str) -> None:
 def percentile_threshold_query(spark: SparkSession, root: str, indicator: str = "weighted_P_AGE65",
                                pct: float = 50) -> DataFrame:
     """Per snapshot, the indicator value at ``pct`` percent of its regions."""
-    snaps = all_snapshots(spark, root)
+    snaps = all_snapshots(spark, root, indicator)
     _check_column(snaps, indicator)
     return percentile_threshold(snaps, indicator, pct, SK)
 
@@ -159,7 +166,7 @@ def percentile_threshold_query(spark: SparkSession, root: str, indicator: str =
 def approx_percentile_threshold_query(spark: SparkSession, root: str, indicator: str = "weighted_P_AGE65",
                                       pct: float = 70) -> DataFrame:
     """Per snapshot, a sketch-based percentile threshold (rank error at most 0.1 %)."""
-    snaps = all_snapshots(spark, root)
+    snaps = all_snapshots(spark, root, indicator)
     _check_column(snaps, indicator)
     return approx_percentile_threshold(snaps, indicator, pct, SK)
 
@@ -183,14 +190,14 @@ def hotspots(snaps: DataFrame, levels=(2, 3, 4), indicator: str = "weighted_P_AG
 def hotspot_regions(spark: SparkSession, root: str, levels=(2, 3, 4), indicator: str = "weighted_P_AGE65",
                     pct: float = 70) -> DataFrame:
     """Hotspot regions of every snapshot with their value and the snapshot's threshold."""
-    hot = hotspots(all_snapshots(spark, root), levels, indicator, pct)
+    hot = hotspots(all_snapshots(spark, root, indicator), levels, indicator, pct)
     return hot.select(*SK, "region_id", "raster_value", F.col(indicator).alias("value"), "threshold")
 
 
 def indicator_filter(spark: SparkSession, root: str, indicator: str = "weighted_POP",
                      minimum: float = 5000) -> DataFrame:
     """Regions of every snapshot whose indicator is present and at least ``minimum``."""
-    snaps = all_snapshots(spark, root)
+    snaps = all_snapshots(spark, root, indicator)
     _check_column(snaps, indicator)
     x = F.col(indicator)
     return snaps.filter(present(x) & (x >= F.lit(float(minimum)))).select(
@@ -203,13 +210,13 @@ def _zero(c: str):
 
 def level_population(spark: SparkSession, root: str) -> DataFrame:
     """Sum of area-weighted population per level per snapshot (the chart's figure)."""
-    snaps = all_snapshots(spark, root)
+    snaps = all_snapshots(spark, root, "weighted_POP")
     return snaps.groupBy(*SK, "raster_value").agg(F.sum(_zero("weighted_POP")).alias("population"))
 
 
 def level_age65_mean(spark: SparkSession, root: str) -> DataFrame:
     """Plain mean of regions' weighted 65+ share per level, missing as 0, two decimals."""
-    snaps = all_snapshots(spark, root)
+    snaps = all_snapshots(spark, root, "weighted_P_AGE65")
     return snaps.groupBy(*SK, "raster_value").agg(
         F.round(F.avg(_zero("weighted_P_AGE65")), 2).alias("age65_mean"))
 
@@ -224,7 +231,7 @@ def summarise_levels(hot: DataFrame, by: list[str]) -> DataFrame:
 
 def level_summary(spark: SparkSession, root: str) -> DataFrame:
     """Hotspots' population and mean 65+ share per level, numbered by level, per snapshot."""
-    hot = hotspots(all_snapshots(spark, root))
+    hot = hotspots(all_snapshots(spark, root, "weighted_P_AGE65"))
     s = summarise_levels(hot, SK)
     w = Window.partitionBy(*SK).orderBy("raster_value")
     return s.withColumn("position", F.row_number().over(w))
