@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridrisk.operators.labelling import RegionLabels, near_stars
+from gridrisk.operators.labelling import BLOCK, RegionLabels, label_tiles, near_stars
 from gridrisk.sources.tiles import raster_cells_frame
 
 from helpers import TILE_SCHEMA, flood_fill, tiles_from_grid
@@ -106,3 +106,19 @@ def test_chains_of_links_become_stars(spark):
         "issue_date date, lead_day int, u long, v long, u_tile struct<row0:int,col0:int>, v_tile struct<row0:int,col0:int>")
     found = {tuple(r) for r in near_stars(links.coalesce(1)).collect()}
     assert found == {(day, 1, n, 5) for n in range(6, 41)} | {(day, 2, 7, 3), (other, 1, 6, 5)}
+
+
+def test_only_borders_of_blocks_are_left_to_link(spark):
+    rng = np.random.default_rng(3)
+    grid = rng.integers(0, 2, size=(12, 12)).astype(float)
+    off = BLOCK - 6
+    tiles = tiles_from_grid(grid, tile=3, row_off=off, col_off=off, grid_width=GW)
+    edges = label_tiles(spark.createDataFrame(tiles, TILE_SCHEMA)).select(F.inline("edges")).collect()
+    # The grid's own rim and the two lines where its four blocks meet.
+    assert {e["row"] - off for e in edges} | {e["col"] - off for e in edges} == set(range(12))
+    assert all({e["row"] - off, e["col"] - off} & {0, 5, 6, 11} for e in edges)
+    cells, want = _expected(grid, row_off=off, col_off=off)
+    assert {k: v[1] for k, v in _labels(spark, tiles).items()} == want
+    regions = RegionLabels(spark.createDataFrame(tiles, TILE_SCHEMA)).regions().collect()
+    sizes = {r: list(want.values()).count(r) for r in want.values()}
+    assert {r["region_id"]: r["cell_count"] for r in regions} == sizes and len(regions) == len(sizes)
