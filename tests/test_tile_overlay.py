@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.operators.labelling import RegionLabels, joined_parts
 from gridrisk.operators.tile_overlay import covered_areas, place_coverage
+from gridrisk.plans.forecast import Forecast
 
 from helpers import TILE_SCHEMA, tiles_from_grid
 
@@ -53,3 +54,16 @@ def test_cells_of_a_tile_are_handed_over_once_for_all_zones(spark):
     assert places.count() == 1
     found = covered_areas(tiles.withColumn("size", F.size("values")), places, ["issue_date"]).select("zone_id", F.inline("sums"))
     assert {tuple(r) for r in found.collect()} == {("a", 1.0, 1.0, False), ("b", 1.0, 2.0, False), ("b", 2.0, 4.0, True)}
+
+
+def test_parts_are_counted_once_under_any_number_of_zones(spark):
+    grid = np.array([[1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 4.0]])
+    tiles = spark.createDataFrame(tiles_from_grid(grid, tile=6, grid_width=1000), TILE_SCHEMA)
+    cover = [("a", 0, 0, 5.0), ("b", 0, 1, 6.0), ("b", 0, 2, 7.0)]
+    fc = Forecast.__new__(Forecast)
+    fc.labels = RegionLabels(tiles)
+    fc.places = place_coverage(tiles, spark.createDataFrame(cover, "zone_id string, row int, col int, area double"))
+    found = {(r["comp"], r["cell_count"], r["zone_id"], r["area"], r["alone"]) for r in fc.part_zones.collect()}
+    # Level 4 lies in a tile beyond all zones.
+    assert found == {(0, None, "a", 5.0, False), (0, None, "b", 6.0, False), (0, 2, None, None, False),
+                     (2, 1, "b", 7.0, True), (3, 3, None, None, True), (6, 1, None, None, True)}
